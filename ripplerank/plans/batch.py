@@ -253,3 +253,39 @@ def fuse_scores(spark: SparkSession, root: str, w_ctr: float = C.SCORE_WEIGHT_CT
 
 def esmm_ctcvr(spark: SparkSession, root: str) -> DataFrame:
     return metrics.esmm_ctcvr(metrics.stand_in_outputs(_valid_samples(spark, root))).select("msg_offset", "ctr", "cvr", "ctcvr")
+
+
+# Arrival order and stream replays ------------------------------------------------
+
+def _arrivals(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    return _events(spark, root, "event_time", "ingest_time", *cols)
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    from ripplerank.operators import arrival
+
+    return arrival.late_arrival_report(arrival.with_arrival_watermark(_arrivals(spark, root)))
+
+
+def stream_event_time(spark: SparkSession, root: str) -> DataFrame:
+    from ripplerank.streaming import replay
+
+    return replay.event_time_marks(_arrivals(spark, root))
+
+
+def stream_sliding_counts_replay(spark: SparkSession, root: str) -> DataFrame:
+    from ripplerank.streaming import replay
+
+    return replay.sliding_counts(_arrivals(spark, root, "user_id", "item_id", "behavior_type"))
+
+
+def stream_click_sequence_replay(spark: SparkSession, root: str) -> DataFrame:
+    from ripplerank.streaming import replay
+
+    return replay.click_sequences(_arrivals(spark, root, "user_id", "item_id", "behavior_type"))
+
+
+def stream_label_join_replay(spark: SparkSession, root: str) -> DataFrame:
+    from ripplerank.streaming import replay
+
+    return replay.label_join(_arrivals(spark, root, "user_id", "item_id", "behavior_type", "stay_time", "item_category"))

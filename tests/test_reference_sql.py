@@ -20,6 +20,7 @@ def test_matches_reference(spark, name, sf):
     else:
         root = data_dir(sf)
     expected = duckdb_result(root, reference_sql.load(name))
-    got = getattr(batch, name)(spark, root)
+    job = getattr(batch, name, None) or getattr(batch, f"{name}_replay")
+    got = job(spark, root)
     n = assert_same(got, expected)
     assert n > 0
