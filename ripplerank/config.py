@@ -56,15 +56,11 @@ def work_dir(spark: SparkSession, explicit: str | None = None) -> str:
     """Folder for checkpoints and intermediate tables.
 
     Uses ``explicit`` when given, else the cluster's shared
-    ``spark.checkpoint.dir``. Each call returns a fresh sub-folder so runs
-    never share state by accident.
+    ``spark.checkpoint.dir``, else a folder under the SQL warehouse. Each
+    call returns a fresh sub-folder so runs never share state by accident.
     """
-    base = explicit or spark.conf.get("spark.checkpoint.dir", None)
+    base = explicit or spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError(
-            "no work folder: pass one explicitly or set spark.checkpoint.dir "
-            "to a folder every executor can reach"
-        )
+        # The warehouse is the cluster's shared location for managed tables.
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ripplerank_work"
     return f"{base.rstrip('/')}/ripplerank-{uuid.uuid4().hex[:12]}"
