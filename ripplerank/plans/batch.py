@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplerank import config as C
-from ripplerank.operators import encode, features, labels, lookups, metrics, recall
+from ripplerank.operators import encode, features, graph, labels, lookups, metrics, recall
 from ripplerank.sources import behavior, collection, samples, store
 from ripplerank.sources.tables import read_table
 
@@ -289,3 +289,44 @@ def stream_label_join_replay(spark: SparkSession, root: str) -> DataFrame:
     from ripplerank.streaming import replay
 
     return replay.label_join(_arrivals(spark, root, "user_id", "item_id", "behavior_type", "stay_time", "item_category"))
+
+
+# Click graph and encoder ---------------------------------------------------------------
+
+def _click_edges(spark: SparkSession, root: str) -> DataFrame:
+    return graph.click_edges(_events(spark, root, "user_id", "item_id", "behavior_type", types=(C.CLICK,)))
+
+
+def build_interaction_graph(spark: SparkSession, root: str) -> DataFrame:
+    return graph.build_interaction_graph(_click_edges(spark, root))
+
+
+def neighbor_mean(spark: SparkSession, root: str) -> DataFrame:
+    edges = _click_edges(spark, root)
+    users, items = graph.node_tables(edges, read_table(spark, root, "user_profiles"), read_table(spark, root, "item_catalog"))
+    return graph.neighbor_mean(edges, users, items)
+
+
+def score_edges(spark: SparkSession, root: str) -> DataFrame:
+    uv = read_table(spark, root, "user_vectors")
+    return graph.score_edges(_click_edges(spark, root), uv, _collection(spark, root))
+
+
+def sample_negative_edges(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    return graph.sample_negative_edges(_click_edges(spark, root), read_table(spark, root, "item_catalog"), seed)
+
+
+def bpr_loss(spark: SparkSession, root: str) -> DataFrame:
+    uv = read_table(spark, root, "user_vectors")
+    return graph.bpr_loss(_click_edges(spark, root), uv, _collection(spark, root))
+
+
+def graphsage_embed(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    edges = _click_edges(spark, root)
+    users, items = graph.node_tables(edges, read_table(spark, root, "user_profiles"), read_table(spark, root, "item_catalog"))
+    return graph.graphsage_embed(edges, users, items, graph.init_encoder(seed))
+
+
+def cold_start_embeddings(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    return graph.cold_start_embeddings(read_table(spark, root, "item_catalog"), _collection(spark, root),
+                                       graph.init_encoder(seed))
