@@ -66,3 +66,41 @@ def stream_feature_store_job(spark: SparkSession, root: str, work: str | None =
     parts = [spark.read.parquet(f"{w}/history/{name}").select(*cols)
              for name in ("user_click_count_1m", "item_expose_count_5m")]
     return parts[0].unionByName(parts[1])
+
+
+def stream_online_training(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Incremental training on the sample topic in batches of 50; returns the per-batch metrics."""
+    from ripplerank.schemas import SAMPLE_MESSAGES
+    from ripplerank.sources.sinks import stream_path
+    from ripplerank.streaming import training
+
+    w = C.work_dir(spark, work)
+    stream = spark.readStream.schema(SAMPLE_MESSAGES).parquet(stream_path(table_path(root, "sample_messages")))
+    training.train_stream(stream, f"{w}/model", f"{w}/trainer", f"{w}/checkpoint")
+    return spark.read.parquet(f"{w}/trainer/metrics").drop("micro_batch")
+
+
+def stream_score_latest_model(spark: SparkSession, root: str, work: str | None = None, seed: int = 0) -> DataFrame:
+    """Score streamed CF candidates of users with vectors using the newest published model version."""
+    from ripplerank.operators import mmoe, ranking
+    from ripplerank.operators.recall import cf_candidates
+    from ripplerank.schemas import CF_LISTS
+    from ripplerank.sources import samples as S
+    from ripplerank.sources.sinks import stream_path
+    from ripplerank.streaming import training
+
+    w = C.work_dir(spark, work)
+    ranking.publish_model(spark, f"{w}/model", mmoe.init_weights(seed))
+    lists = spark.readStream.schema(CF_LISTS).parquet(stream_path(table_path(root, "cf_lists")))
+    users = read_table(spark, root, "user_vectors").select("user_id")
+    cands = cf_candidates(lists).join(users, "user_id", "left_semi")
+    feats = cands.select(
+        "user_id", "item_id", "cf_rank",
+        F.lit(C.DEFAULT_USER_AGE).alias("user_age"), F.lit(C.DEFAULT_USER_GENDER).alias("user_gender"),
+        F.lit(C.DEFAULT_USER_REGION).alias("user_region"), F.lit(0).alias("click_count_1m"),
+        F.lit(0).alias("expose_count_5m"), F.lit(0.0).alias("avg_stay_time"),
+        F.lit(None).cast("int").alias("item_category_id"))
+    training.score_stream(S.model_inputs(feats), f"{w}/model", f"{w}/scores", f"{w}/checkpoint",
+                          ["user_id", "item_id", "cf_rank"])
+    return spark.read.parquet(f"{w}/scores").select(
+        "user_id", "item_id", "cf_rank", "ctr", "watch_time", "cvr", "score", "model_version")
