@@ -77,7 +77,7 @@ def user_click_sequence(spark: SparkSession, root: str, as_of: str = C.DEFAULT_A
 # Labels and samples ------------------------------------------------------------
 
 def _labelled(spark: SparkSession, root: str, as_of: str) -> DataFrame:
-    ev = _events(spark, root, *_LABEL_COLS, types=(C.EXPOSE, *C.ENGAGEMENT_TYPES))
+    ev = behavior.behavior_events(spark, root, *_LABEL_COLS, types=(C.EXPOSE, *C.ENGAGEMENT_TYPES), dedupe=False)
     return labels.label_exposures(ev, as_of)
 
 

@@ -36,17 +36,19 @@ def read_behavior_table(spark: SparkSession, root: str) -> DataFrame:
     return distinct_events(read_table(spark, root, "behavior_events"))
 
 
-def behavior_events(spark: SparkSession, root: str, *columns: str, types: tuple[str, ...] | None = None) -> DataFrame:
+def behavior_events(spark: SparkSession, root: str, *columns: str, types: tuple[str, ...] | None = None,
+                    dedupe: bool = True) -> DataFrame:
     """Distinct events restricted to ``types`` (exact match) and ``columns``.
 
     The filter and projection come before the de-duplication so the parquet
     scan prunes columns, pushes the type filter down, and the shuffle is small.
+    With ``dedupe=False`` the caller removes copies inside its own partitioning.
     """
     df = read_table(spark, root, "behavior_events")
     if types is not None:
         df = df.where(F.col("behavior_type").isin(*types))
     cols = list(dict.fromkeys(("event_id",) + columns)) if columns else EVENT_COLUMNS
-    return distinct_events(df.select(*cols))
+    return distinct_events(df.select(*cols)) if dedupe else df.select(*cols)
 
 
 _MESSAGE_FIELDS = ["user_id", "item_id", "behavior_type", "stay_time", "item_category", "timestamp"]
