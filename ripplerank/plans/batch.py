@@ -98,7 +98,7 @@ def sample_label_summary(spark: SparkSession, root: str, as_of: str = C.DEFAULT_
 
 
 def exposure_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    ev = _events(spark, root, *_LABEL_COLS, types=(C.CLICK, C.EXPOSE))
+    ev = behavior.behavior_events(spark, root, *_LABEL_COLS, types=(C.CLICK, C.EXPOSE), dedupe=False)
     return labels.exposure_snapshot(ev, read_table(spark, root, "user_profiles"), read_table(spark, root, "item_catalog"))
 
 
@@ -196,8 +196,7 @@ def _hybrid(spark: SparkSession, root: str, k: int, cf_nulls_first_dropped: bool
     uv = read_table(spark, root, "user_vectors").select("user_id", "embedding")
     cf = read_table(spark, root, "cf_lists").select("user_id", "items")
     top = recall.vector_recall(uv, _collection(spark, root), k)
-    users = uv.select("user_id").unionByName(cf.select("user_id"))
-    return recall.hybrid_recall(top, cf, users, k, cf_nulls_first_dropped=cf_nulls_first_dropped)
+    return recall.hybrid_recall(top, cf, k, cf_nulls_first_dropped=cf_nulls_first_dropped)
 
 
 def hybrid_recall(spark: SparkSession, root: str, k: int = C.HYBRID_TOP_K) -> DataFrame:

@@ -121,10 +121,9 @@ def test_auc_with_ties(spark, labels_, expected):
 def test_hybrid_merge(spark):
     vec = spark.createDataFrame([("u", 1, 3), ("u", 2, 1)], "user_id string, rank int, item_id long")
     cf = spark.createDataFrame([("u", ["item_1", "item_7", "item_9"])], "user_id string, items array<string>")
-    users = spark.createDataFrame([("u",)], "user_id string")
-    four = recall.hybrid_recall(vec, cf, users, k=4).orderBy("rank").collect()
+    four = recall.hybrid_recall(vec, cf, k=4).orderBy("rank").collect()
     assert [r["item_id"] for r in four] == ["item_3", "item_1", "item_7", "item_9"]
-    two = recall.hybrid_recall(vec, cf, users, k=2).orderBy("rank").collect()
+    two = recall.hybrid_recall(vec, cf, k=2).orderBy("rank").collect()
     assert [r["item_id"] for r in two] == ["item_3", "item_1"]
 
 
