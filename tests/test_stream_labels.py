@@ -45,3 +45,30 @@ def test_stream_matches_batch(spark, scratch_dir):
     assert got.count() == got.select("exposure_event_id").distinct().count()
     cols = expected.columns
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_click_sequence_stream_matches_batch(spark, scratch_dir):
+    from ripplerank.operators import features
+    from ripplerank.streaming import sequences
+
+    first = _rows([(i, "u1", f"i{i}", "click", i, 5) for i in range(1, 8)] + [(20, "u2", "a", "click", 0, 5)])
+    second = _rows([(i, "u1", f"i{i}", "click", i, 5) for i in range(8, 13)] + [(21, "u2", "b", "click", 3600, 5),
+                                                                                  (22, "u3", "c", "click", 100, 5)])
+    # A click far ahead moves the watermark so that u3's list expires (made up for the test).
+    closing = _rows([(23, "u4", "d", "click", 4000, 5)])
+    src, table, ck = (os.path.join(scratch_dir, d) for d in ("src", "table", "ck"))
+
+    def run():
+        stream = spark.readStream.schema(BEHAVIOR_EVENTS).option("maxFilesPerTrigger", 1).parquet(src)
+        sequences.write_current_lists(sequences.sequence_stream(stream), table, ck)
+
+    spark.createDataFrame(first, BEHAVIOR_EVENTS).coalesce(1).write.mode("append").parquet(src)
+    run()
+    for part in (second, closing):
+        spark.createDataFrame(part, BEHAVIOR_EVENTS).coalesce(1).write.mode("append").parquet(src)
+    run()
+    as_of = T0 + dt.timedelta(seconds=4000)
+    got = sequences.current_lists(spark, table, as_of)
+    all_events = spark.createDataFrame(first + second + closing, BEHAVIOR_EVENTS)
+    expected = features.user_click_sequence(all_events, as_of)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
