@@ -163,8 +163,11 @@ def _collection(spark: SparkSession, root: str) -> DataFrame:
     return collection.apply_upserts(read_table(spark, root, "item_vectors"))
 
 
-def upsert_item_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    return _collection(spark, root)
+def upsert_item_embeddings(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Apply the upsert batches with width checks; write the snapshot and the rejected rows."""
+    out = C.work_dir(spark, work)
+    return collection.write_collection_snapshot(read_table(spark, root, "item_vectors"), f"{out}/collection",
+                                                f"{out}/rejected").select("item_id", "embedding", "upsert_batch")
 
 
 def prepare_embeddings(spark: SparkSession, root: str) -> DataFrame:
@@ -180,9 +183,13 @@ def vector_recall(spark: SparkSession, root: str, k: int = C.VECTOR_TOP_K) -> Da
     return recall.vector_recall(uv, _collection(spark, root), k)
 
 
-def build_vector_cells(spark: SparkSession, root: str) -> DataFrame:
-    assigned, _ = recall.build_vector_cells(_collection(spark, root))
-    return assigned
+def build_vector_cells(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """k-means cells of the unit collection vectors; stores the centroid and assignment tables."""
+    out = C.work_dir(spark, work)
+    assigned, centroids = recall.build_vector_cells(_collection(spark, root))
+    centroids.write.mode("overwrite").parquet(f"{out}/centroids")
+    assigned.write.mode("overwrite").parquet(f"{out}/cells")
+    return spark.read.parquet(f"{out}/cells")
 
 
 def vector_recall_approx(spark: SparkSession, root: str, k: int = C.VECTOR_TOP_K) -> DataFrame:

@@ -104,3 +104,15 @@ def stream_score_latest_model(spark: SparkSession, root: str, work: str | None =
                           ["user_id", "item_id", "cf_rank"])
     return spark.read.parquet(f"{w}/scores").select(
         "user_id", "item_id", "cf_rank", "ctr", "watch_time", "cvr", "score", "model_version")
+
+
+def read_sample_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The sample topic decoded by a checkpointed stream into typed samples, rejects quarantined."""
+    from ripplerank.schemas import SAMPLE_MESSAGES
+    from ripplerank.sources.samples import SAMPLE_COLUMNS
+    from ripplerank.sources.sinks import stream_path
+
+    w = C.work_dir(spark, work)
+    stream = spark.readStream.schema(SAMPLE_MESSAGES).parquet(stream_path(table_path(root, "sample_messages")))
+    jobs.decode_samples_stream(stream, f"{w}/samples", f"{w}/quarantine", f"{w}/checkpoint")
+    return spark.read.parquet(f"{w}/samples").select(*SAMPLE_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ripplerank.plans import batch, reference_sql
+from ripplerank.plans import batch, reference_sql, streams
 from tests.compare import assert_same, duckdb_result
 from tests.conftest import data_dir
 
@@ -20,7 +20,7 @@ def test_matches_reference(spark, name, sf):
     else:
         root = data_dir(sf)
     expected = duckdb_result(root, reference_sql.load(name))
-    job = getattr(batch, name, None) or getattr(batch, f"{name}_replay")
+    job = getattr(batch, name, None) or getattr(batch, f"{name}_replay", None) or getattr(streams, name)
     got = job(spark, root)
     n = assert_same(got, expected)
     assert n > 0
