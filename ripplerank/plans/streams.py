@@ -116,3 +116,62 @@ def read_sample_stream(spark: SparkSession, root: str, work: str | None = None)
     stream = spark.readStream.schema(SAMPLE_MESSAGES).parquet(stream_path(table_path(root, "sample_messages")))
     jobs.decode_samples_stream(stream, f"{w}/samples", f"{w}/quarantine", f"{w}/checkpoint")
     return spark.read.parquet(f"{w}/samples").select(*SAMPLE_COLUMNS)
+
+
+def _annotated(spark: SparkSession, root: str, w: str) -> None:
+    from ripplerank.streaming import arrival as live
+
+    events = jobs.read_events_stream(spark, table_path(root, "behavior_events"))
+    live.annotate_stream(events, f"{w}/arrivals", f"{w}/checkpoint/arrivals")
+
+
+def stream_event_time(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Each arriving event with the watermark it met and whether it was late, as a checkpointed stream."""
+    w = C.work_dir(spark, work)
+    _annotated(spark, root, w)
+    return spark.read.parquet(f"{w}/arrivals/events").select("event_id", "event_time", "watermark", "is_late")
+
+
+def stream_sliding_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Streaming click and exposure window counts, each window emitted once in append mode when closed."""
+    from ripplerank.streaming import arrival as live
+
+    w = C.work_dir(spark, work)
+    _annotated(spark, root, w)
+    top = spark.read.parquet(f"{w}/arrivals/events").agg(F.max(F.unix_micros("event_time"))).first()[0]
+    live.append_closing_marker(spark, f"{w}/arrivals", top or 0)
+    specs = [("user_click_count_1m", "user_id", C.CLICK, C.USER_CLICK_WINDOW_S, C.USER_CLICK_SLIDE_S),
+             ("item_expose_count_5m", "item_id", C.EXPOSE, C.ITEM_EXPOSE_WINDOW_S, C.ITEM_EXPOSE_SLIDE_S)]
+    parts = []
+    for name, key, kind, size, slide in specs:
+        counts = live.open_window_counts(live.read_annotated(spark, f"{w}/arrivals"), key, kind, size, slide)
+        jobs.capture_stream(counts, f"{w}/windows/{name}", f"{w}/checkpoint/{name}")
+        parts.append(spark.read.parquet(f"{w}/windows/{name}").where(F.col("entity_id") != live.CLOSING_ID)
+                     .select(F.lit(name).alias("feature_type"), "entity_id", "window_start", "window_end",
+                             "feature_value"))
+    return parts[0].unionByName(parts[1])
+
+
+def stream_label_join(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Exposure labels from the stateful streaming labeller over the on-time events."""
+    from ripplerank.streaming import arrival as live
+    from ripplerank.streaming.labels import label_stream
+
+    w = C.work_dir(spark, work)
+    _annotated(spark, root, w)
+    on_time = live.read_annotated(spark, f"{w}/arrivals").where(~F.col("is_late"))
+    jobs.capture_stream(label_stream(on_time), f"{w}/samples", f"{w}/checkpoint/labels")
+    return spark.read.parquet(f"{w}/samples")
+
+
+def stream_click_sequence(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Current click lists kept by per-user streaming state over the on-time clicks."""
+    from ripplerank.streaming import arrival as live
+    from ripplerank.streaming import sequences
+
+    w = C.work_dir(spark, work)
+    _annotated(spark, root, w)
+    on_time = live.read_annotated(spark, f"{w}/arrivals").where(~F.col("is_late"))
+    sequences.write_current_lists(sequences.sequence_stream(on_time), f"{w}/lists", f"{w}/checkpoint/lists")
+    top = spark.read.parquet(f"{w}/arrivals/events").agg(F.max(F.unix_micros("event_time"))).first()[0]
+    return sequences.current_lists(spark, f"{w}/lists", F.timestamp_micros(F.lit(int(top or 0))))

@@ -40,7 +40,7 @@ def _settle(events: list, watermark_us: int, horizon_us: int, final: bool):
         match = next((e for e in events[i + 1:] if e[2] != C.EXPOSE), None)
         deadline = t + horizon_us
         if match is not None and match[0] - t < horizon_us:
-            if match[0] < watermark_us or final:
+            if match[0] <= watermark_us or final:
                 out.append((eid, 1, match[2], match[3], t, match[0]))
                 continue
             due = match[0]

@@ -20,7 +20,16 @@ def test_matches_reference(spark, name, sf):
     else:
         root = data_dir(sf)
     expected = duckdb_result(root, reference_sql.load(name))
-    job = getattr(batch, name, None) or getattr(batch, f"{name}_replay", None) or getattr(streams, name)
+    job = getattr(streams, name, None) or getattr(batch, name)
     got = job(spark, root)
     n = assert_same(got, expected)
     assert n > 0
+
+
+@pytest.mark.parametrize("name", ["stream_event_time", "stream_sliding_counts", "stream_click_sequence",
+                                  "stream_label_join"])
+def test_replay_matches_reference(spark, name):
+    root = data_dir("sf0.01")
+    expected = duckdb_result(root, reference_sql.load(name))
+    assert assert_same(getattr(batch, f"{name}_replay" if name != "stream_event_time" else name)(spark, root),
+                       expected) > 0
