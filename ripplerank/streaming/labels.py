@@ -27,17 +27,27 @@ STATE = "pending string"
 
 
 def _settle(events: list, watermark_us: int, horizon_us: int, final: bool):
-    """Split pending events into (emitted samples, kept events, next settle time in microseconds)."""
+    """Split pending events into (emitted samples, kept events, next settle time in microseconds).
+
+    One pass from the newest event backwards carries each exposure's next
+    engagement, so a busy pair costs n log n (the sort), not n squared.
+    """
     events.sort(key=lambda e: (e[0], e[1]))
-    exposures = {}
-    for t, eid, kind, stay in events:
+    top_id: dict = {}
+    for t, eid, kind, _ in events:
         if kind == C.EXPOSE:
-            exposures[t] = max(exposures.get(t, eid), eid)
+            top_id[t] = max(top_id.get(t, eid), eid)
+    next_eng: list = [None] * len(events)
+    upcoming = None
+    for i in range(len(events) - 1, -1, -1):
+        next_eng[i] = upcoming
+        if events[i][2] != C.EXPOSE:
+            upcoming = events[i]
     out, keep_ids, next_due = [], set(), None
-    for i, (t, eid, kind, stay) in enumerate(events):
-        if kind != C.EXPOSE or exposures.get(t) != eid:
+    for i, (t, eid, kind, _) in enumerate(events):
+        if kind != C.EXPOSE or top_id.get(t) != eid:
             continue
-        match = next((e for e in events[i + 1:] if e[2] != C.EXPOSE), None)
+        match = next_eng[i]
         deadline = t + horizon_us
         if match is not None and match[0] - t < horizon_us:
             if match[0] <= watermark_us or final:
