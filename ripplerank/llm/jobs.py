@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplerank.llm import exact_dedup, mixing, near_dedup, packing, quality, search, token_files, wordpiece
+from ripplerank.llm import exact_dedup, mixing, near_dedup, packing, passages, quality, search, token_files, wordpiece
 from ripplerank.llm.shared import shared_folder
 from ripplerank.llm.tokens import tokenizer_file
 from ripplerank.sources.tables import table_path
@@ -24,6 +24,12 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return search.top_products(table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in passages of earlier ones, and a digest of the others."""
+    left = passages.drop_repeated_passages(table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def mixed_words(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of the sources at their target weights takes."""
     return mixing.words_taken(table(spark, root, "documents"))
