@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ripplerank.llm.tokens import encoder, text_chunks
+from ripplerank.llm.tokens import encoder
 
 BLOCK_IDS = 1 << 18
 BLOCKS = "shard int, block int, first_id long, n_ids long, bits int, doc_ids array<long>, ends array<long>, packed binary"
@@ -61,14 +61,13 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names=[c.split()[0] for c in BLOCKS.split(", ")])
 
     for batch in batches:
-        keys, texts = batch.column(0).to_pylist(), batch.column(1)
-        for part in text_chunks(texts := texts.to_pylist()):
-            for key, ids in zip(keys[part], encode.encode(texts[part])):
-                doc_ids.append(key)
-                payload.append(ids + end)
-                ends.append((ends[-1] if ends else 0) + len(ids) // 4 + 1)
-                if ends[-1] >= BLOCK_IDS:
-                    yield flush()
+        for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            ids = encode.encode(text.as_py())
+            doc_ids.append(key)
+            payload.append(ids + end)
+            ends.append((ends[-1] if ends else 0) + len(ids) // 4 + 1)
+            if ends[-1] >= BLOCK_IDS:
+                yield flush()
     if doc_ids:
         yield flush()
 

@@ -8,7 +8,7 @@ import re
 import numpy as np
 
 ID_BYTES = 4
-MAX_CACHED = 400_000
+MAX_CACHED = 1_000_000
 
 # A space before a non-space always starts a new pre-token; other spaces may belong to a longer run.
 _OTHER_SPACE = re.compile(r" (?=\s|$)")
@@ -21,13 +21,33 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class RecentlyUsed:
+    """A dictionary that forgets what was not asked for lately: half of its room is for new entries, half for the last ones."""
+
+    def __init__(self, room: int):
+        self.room, self.new, self.last = room, {}, {}
+
+    def turn_over(self) -> None:
+        if len(self.new) > self.room // 2:
+            self.last, self.new = self.new, {}
+
+    def recall(self, keys: set[str]) -> list[str]:
+        """Bring back entries from among the last ones; the keys that are in neither half."""
+        unknown = []
+        for key in keys:
+            if (value := self.last.get(key)) is None:
+                unknown.append(key)
+            else:
+                self.new[key] = value
+        return unknown
+
+
 class Encoder:
     """Encode texts with a tokenizer, calling it once for each distinct word that it has not met lately.
 
     Byte-pair merges never cross the borders of pre-tokens, so a text's ids are
     those of its words one after another. Ids are little-endian unsigned 32-bit
-    integers. Strings of special tokens in a text count as ordinary text. The
-    cache is emptied when full, which bounds memory and changes no result.
+    integers. Strings of special tokens in a text count as ordinary text.
     """
 
     def __init__(self, path: str):
@@ -36,34 +56,35 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.units: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def _learn(self, units: set[str]) -> None:
-        if len(self.pieces) > MAX_CACHED:
-            self.pieces.clear()
-        parts = {u: _INNER.split(u) for u in units}
-        new = list({p for ps in parts.values() for p in ps if p not in self.pieces})
-        for piece, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.pieces[piece] = np.array(encoded.ids, "<u4").tobytes()
-        for unit, ps in parts.items():
-            self.units[unit] = b"".join([self.pieces[p] for p in ps])
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; null counts as the empty text."""
-        if len(self.units) > MAX_CACHED:
-            self.units.clear()
-        split = []
-        for text in texts:
-            text = text or ""
-            if _OTHER_SPACE.search(text):
-                split.append(_WORD_START.split(text))
-            else:
-                first, *rest = text.split(" ")
-                split.append([first, *[" " + w for w in rest]])
-        known = self.units
-        self._learn({u for units in split for u in units if u not in known})
-        return [b"".join([known[u] for u in units]) for units in split]
+        # Words that follow a space, and the parts of words.
+        self.words, self.pieces = RecentlyUsed(MAX_CACHED), RecentlyUsed(MAX_CACHED)
+
+    def _learn(self, words: set[str]) -> None:
+        parts = {w: _INNER.split(" " + w) for w in self.words.recall(words)}
+        self.pieces.turn_over()
+        known = self.pieces.new
+        if new := self.pieces.recall({p for ps in parts.values() for p in ps if p not in known}):
+            for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                known[piece] = np.array(encoded.ids, "<u4").tobytes()
+        for word, ps in parts.items():
+            self.words.new[word] = b"".join([known[p] for p in ps])
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a whole text; null counts as the empty text."""
+        text = text or ""
+        if _OTHER_SPACE.search(text):
+            first, *words = _WORD_START.split(text)
+            words = [w[1:] for w in words]
+        else:
+            first, *words = text.split(" ")
+        self.words.turn_over()
+        known = self.words.new
+        ids = list(map(known.get, words))
+        if None in ids:
+            self._learn({w for w, found in zip(words, ids) if found is None})
+            ids = [known[w] if found is None else found for w, found in zip(words, ids)]
+        start = np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, "<u4").tobytes() if first else b""
+        return start + b"".join(ids)
 
 
 _encoders: dict[str, Encoder] = {}
@@ -74,16 +95,3 @@ def encoder(path: str) -> Encoder:
     if path not in _encoders:
         _encoders[path] = Encoder(path)
     return _encoders[path]
-
-
-def text_chunks(texts: list[str | None], most_chars: int = 1_000_000):
-    """Slices of a batch that hold about ``most_chars`` characters, or one text."""
-    start = chars = 0
-    for i, text in enumerate(texts):
-        size = len(text or "")
-        if i > start and chars + size > most_chars:
-            yield slice(start, i)
-            start, chars = i, 0
-        chars += size
-    if start < len(texts):
-        yield slice(start, len(texts))

@@ -34,7 +34,7 @@ def both():
 @given(st.lists(st.sampled_from(list("ab'sS.,!?|1 \n\t\r") + ["é", "é", " ", " ", "漢", "🙂", "Σ", "_", "  ", "\x1c"]), max_size=25).map("".join))
 def test_ids_word_by_word_are_those_of_the_whole_text(both, text):
     for plain, encoder in both:
-        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def crc(ids):
