@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,15 +54,25 @@ RANK_TOP_K = 50
 SCORE_WEIGHT_CTR = 0.7
 
 
-def work_dir(spark: SparkSession, explicit: str | None = None) -> str:
-    """Folder for checkpoints and intermediate tables.
+def shared_dir(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``, a folder that all executors share.
 
-    Uses ``explicit`` when given, else the cluster's shared
-    ``spark.checkpoint.dir``, else a folder under the SQL warehouse. Each
-    call returns a fresh sub-folder so runs never share state by accident.
+    A local session without the setting gets a temporary folder; a cluster
+    without it is an error, because executors do not share local disks.
     """
-    base = explicit or spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        # The warehouse is the cluster's shared location for managed tables.
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ripplerank_work"
-    return f"{base.rstrip('/')}/ripplerank-{uuid.uuid4().hex[:12]}"
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="ripplerank-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    return base.rstrip("/")
+
+
+def work_dir(spark: SparkSession, explicit: str | None = None) -> str:
+    """Folder for a job's checkpoints and tables.
+
+    ``explicit`` is used as it is, so a job called again with it continues from
+    its last state; otherwise each call gets a new folder in the shared one.
+    """
+    return explicit.rstrip("/") if explicit else f"{shared_dir(spark)}/ripplerank-{uuid.uuid4().hex[:12]}"

@@ -19,7 +19,21 @@ _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def parse_object(text: Column, fields: list[str]) -> Column:
     """Parse ``text`` as a JSON object with the named top-level fields as variants."""
     schema = ", ".join(f"`{f}` variant" for f in fields) + f", `{CORRUPT}` string"
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.when(is_strict_object(text), parsed)
+
+
+def is_strict_object(text: Column) -> Column:
+    """True for text that is one JSON object and nothing else.
+
+    ``from_json`` also takes single quotes and text after the object. As the only
+    element of an array the text must be complete and well formed. The values
+    ``NaN`` and ``Infinity`` are let through, since producers write them for
+    numbers that are not finite; fields that need a finite number read null.
+    """
+    finite = F.regexp_replace(text, r"(:\s*)(NaN|-?Infinity)(?=\s*[,}\]])", "$1null")
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), finite, F.lit("]"))), "$", "array<variant>")
+    return F.coalesce((F.size(elements) == 1) & kind(F.get(elements, F.lit(0))).startswith("OBJECT"), F.lit(False))
 
 
 def is_object(parsed: Column) -> Column:

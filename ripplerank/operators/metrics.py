@@ -29,15 +29,16 @@ def multitask_labels(samples: DataFrame) -> DataFrame:
 
 
 def assign_minibatches(samples: DataFrame, size: int = C.BATCH_SIZE, order_col: str = "msg_offset",
-                       bucket_width: int = 1_000_000) -> DataFrame:
+                       bucket_width: int = 1_000_000, keep_tail: bool = False) -> DataFrame:
     """0-based ``position`` in ``order_col`` order and ``batch_id = position div size``.
 
-    Rows of an incomplete last batch are held back until more samples arrive.
+    Rows of an incomplete last batch are held back until more samples arrive,
+    unless ``keep_tail`` says that there are no more.
     """
     numbered = number_rows(samples, [F.col(order_col)], numeric_bucket(F.col(order_col), bucket_width),
                            total="_total")
     full = (F.col("_total") / F.lit(size)).cast("bigint") * F.lit(size)
-    return numbered.where(F.col("position") < full).withColumn(
+    return numbered.where(F.lit(keep_tail) | (F.col("position") < full)).withColumn(
         "batch_id", (F.col("position") / F.lit(size)).cast("bigint")).drop("_total")
 
 

@@ -17,8 +17,14 @@ from ripplerank.sources.tables import read_table
 _LABEL_COLS = ("user_id", "item_id", "behavior_type", "stay_time", "item_category", "event_time")
 
 
-def _events(spark: SparkSession, root: str, *cols: str, types=None) -> DataFrame:
-    return behavior.behavior_events(spark, root, *cols, types=types)
+def _events(spark: SparkSession, root: str, *cols: str, types=None, **times) -> DataFrame:
+    return behavior.behavior_events(spark, root, *cols, types=types, **times)
+
+
+def _last(as_of: str, seconds: int) -> dict:
+    """The span of event time that ends at ``as_of``, as filters that reach the scan."""
+    until = F.to_timestamp(F.lit(as_of))
+    return {"after": until - F.expr(f"INTERVAL {seconds} SECONDS"), "until": until}
 
 
 # Behaviour log and routing -------------------------------------------------
@@ -60,17 +66,21 @@ def union_features(spark: SparkSession, root: str) -> DataFrame:
     return features.union_features(ev)
 
 
-def counters(spark: SparkSession, root: str) -> DataFrame:
-    ev = _events(spark, root, "user_id", "item_id", "behavior_type", "event_time", types=(C.CLICK, C.EXPOSE))
+def counters(spark: SparkSession, root: str, **times) -> DataFrame:
+    ev = _events(spark, root, "user_id", "item_id", "behavior_type", "event_time", types=(C.CLICK, C.EXPOSE), **times)
     return features.counter_rows(ev)
 
 
 def features_as_of(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
-    return features.features_as_of(counters(spark, root), as_of)
+    # A window that is still served ended within its time to live, and its events lie within its length before that.
+    oldest = max(C.USER_CLICK_WINDOW_S + C.USER_CLICK_TTL_S, C.ITEM_EXPOSE_WINDOW_S + C.ITEM_EXPOSE_TTL_S) + 1
+    return features.features_as_of(counters(spark, root, **_last(as_of, oldest)), as_of)
 
 
 def user_click_sequence(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
-    ev = _events(spark, root, "user_id", "item_id", "behavior_type", "event_time", types=(C.CLICK,))
+    # A live list's clicks, and the one before them, are less than the time to live apart.
+    oldest = (C.CLICK_SEQUENCE_LENGTH + 1) * C.CLICK_SEQUENCE_TTL_S
+    ev = _events(spark, root, "user_id", "item_id", "behavior_type", "event_time", types=(C.CLICK,), **_last(as_of, oldest))
     return features.user_click_sequence(ev, as_of)
 
 

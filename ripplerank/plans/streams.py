@@ -132,14 +132,20 @@ def stream_event_time(spark: SparkSession, root: str, work: str | None = None) -
     return spark.read.parquet(f"{w}/arrivals/events").select("event_id", "event_time", "watermark", "is_late")
 
 
-def stream_sliding_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Streaming click and exposure window counts, each window emitted once in append mode when closed."""
+def stream_sliding_counts(spark: SparkSession, root: str, work: str | None = None, ended: bool = True) -> DataFrame:
+    """Streaming click and exposure window counts, each window emitted once in append mode when closed.
+
+    ``ended`` says that no more events will come, which closes the last windows
+    for good. With False they stay open, and a later call with the same ``work``
+    goes on counting.
+    """
     from ripplerank.streaming import arrival as live
 
     w = C.work_dir(spark, work)
     _annotated(spark, root, w)
-    top = spark.read.parquet(f"{w}/arrivals/events").agg(F.max(F.unix_micros("event_time"))).first()[0]
-    live.append_closing_marker(spark, f"{w}/arrivals", top or 0)
+    if ended:
+        top = spark.read.parquet(f"{w}/arrivals/events").agg(F.max(F.unix_micros("event_time"))).first()[0]
+        live.append_closing_marker(spark, f"{w}/arrivals", top or 0)
     specs = [("user_click_count_1m", "user_id", C.CLICK, C.USER_CLICK_WINDOW_S, C.USER_CLICK_SLIDE_S),
              ("item_expose_count_5m", "item_id", C.EXPOSE, C.ITEM_EXPOSE_WINDOW_S, C.ITEM_EXPOSE_SLIDE_S)]
     parts = []

@@ -37,8 +37,8 @@ def read_behavior_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def behavior_events(spark: SparkSession, root: str, *columns: str, types: tuple[str, ...] | None = None,
-                    dedupe: bool = True) -> DataFrame:
-    """Distinct events restricted to ``types`` (exact match) and ``columns``.
+                    dedupe: bool = True, after: Column | None = None, until: Column | None = None) -> DataFrame:
+    """Distinct events restricted to ``types`` (exact match), ``columns`` and ``after < event_time <= until``.
 
     The filter and projection come before the de-duplication so the parquet
     scan prunes columns, pushes the type filter down, and the shuffle is small.
@@ -47,6 +47,10 @@ def behavior_events(spark: SparkSession, root: str, *columns: str, types: tuple[
     df = read_table(spark, root, "behavior_events")
     if types is not None:
         df = df.where(F.col("behavior_type").isin(*types))
+    if after is not None:
+        df = df.where(F.col("event_time") > after)
+    if until is not None:
+        df = df.where(F.col("event_time") <= until)
     cols = list(dict.fromkeys(("event_id",) + columns)) if columns else EVENT_COLUMNS
     return distinct_events(df.select(*cols)) if dedupe else df.select(*cols)
 
