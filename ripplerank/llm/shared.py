@@ -2,25 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from ripplerank.config import work_dir
 
-def shared_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a temporary folder; a cluster
-    without it is an error, because executors do not share local disks.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        base = tempfile.mkdtemp(prefix="ripplerank-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    return f"{base.rstrip('/')}/llm-{uuid.uuid4().hex[:12]}"
+def shared_folder(spark: SparkSession) -> str:
+    """A new folder that all executors reach."""
+    return work_dir(spark)
 
 
 def settle(df: DataFrame) -> DataFrame:
