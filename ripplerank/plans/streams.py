@@ -159,15 +159,14 @@ def stream_sliding_counts(spark: SparkSession, root: str, work: str | None = Non
 
 
 def stream_label_join(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Exposure labels from the stateful streaming labeller over the on-time events."""
+    """Exposure labels from the live labeller over the on-time events."""
     from ripplerank.streaming import arrival as live
     from ripplerank.streaming.labels import label_stream
 
     w = C.work_dir(spark, work)
     _annotated(spark, root, w)
-    on_time = live.read_annotated(spark, f"{w}/arrivals").where(~F.col("is_late"))
-    jobs.capture_stream(label_stream(on_time), f"{w}/samples", f"{w}/checkpoint/labels")
-    return spark.read.parquet(f"{w}/samples")
+    label_stream(live.read_annotated(spark, f"{w}/arrivals"), f"{w}/samples", f"{w}/pending", f"{w}/checkpoint/labels")
+    return spark.read.parquet(f"{w}/samples").drop("batch_id")
 
 
 def stream_click_sequence(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

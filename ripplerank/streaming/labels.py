@@ -1,110 +1,66 @@
-"""Live exposure labelling: keyed state per (user, item) with event-time timeouts.
+"""Live exposure labelling: the batch labeller over each micro-batch and what earlier ones left open.
 
-Exposures and engagements of a pair are held in state. Once the watermark
-has passed an exposure's first later engagement (within the horizon) the
-positive is emitted; once it has passed the exposure's deadline with no such
-engagement, the negative is. Nothing behind the watermark can still arrive,
-so each outcome is final and is emitted exactly once; the checkpoint keeps
-the pending events across restarts. The timeout is set to the next instant
-at which a pending exposure can settle.
+The watermark is the largest event time seen, of any event, minus the allowed
+disorder. An exposure whose outcome lies at or behind it is settled and
+emitted. What can still matter afterwards, the open exposures and the
+engagements from the watermark on, is written to a table under the micro-batch's
+number and joins the next one. A micro-batch that runs again after a failure
+starts from the same table and overwrites its own output, so each sample is
+emitted once.
 """
 
 from __future__ import annotations
 
-import json
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ripplerank import config as C
+from ripplerank.operators import labels
+from ripplerank.sources.tables import read_if_written
 
-OUTPUT = ("exposure_event_id long, user_id string, item_id string, label int, behavior_type string, "
-          "stay_time int, exposure_time timestamp, sample_time timestamp")
-STATE = "pending string"
+EVENT = "event_id long, user_id string, item_id string, behavior_type string, stay_time int, item_category string, event_time timestamp"
+EVENT_COLUMNS = [c.split()[0] for c in EVENT.split(", ")]
 
 
-def _settle(events: list, watermark_us: int, horizon_us: int, final: bool):
-    """Split pending events into (emitted samples, kept events, next settle time in microseconds).
+def _without_settled(events: DataFrame, samples: str, batch_id: int) -> DataFrame:
+    """Leave out exposures that share user, item and time with one whose sample is out already.
 
-    One pass from the newest event backwards carries each exposure's next
-    engagement, so a busy pair costs n log n (the sort), not n squared.
+    That needs an event at exactly the watermark; the first outcome stands.
     """
-    events.sort(key=lambda e: (e[0], e[1]))
-    top_id: dict = {}
-    for t, eid, kind, _ in events:
-        if kind == C.EXPOSE:
-            top_id[t] = max(top_id.get(t, eid), eid)
-    next_eng: list = [None] * len(events)
-    upcoming = None
-    for i in range(len(events) - 1, -1, -1):
-        next_eng[i] = upcoming
-        if events[i][2] != C.EXPOSE:
-            upcoming = events[i]
-    out, keep_ids, next_due = [], set(), None
-    for i, (t, eid, kind, _) in enumerate(events):
-        if kind != C.EXPOSE or top_id.get(t) != eid:
-            continue
-        match = next_eng[i]
-        deadline = t + horizon_us
-        if match is not None and match[0] - t < horizon_us:
-            if match[0] <= watermark_us or final:
-                out.append((eid, 1, match[2], match[3], t, match[0]))
-                continue
-            due = match[0]
-        elif deadline <= watermark_us:
-            out.append((eid, 0, C.EXPOSE, 0, t, deadline))
-            continue
-        else:
-            due = deadline
-        keep_ids.add(eid)
-        next_due = due if next_due is None else min(next_due, due)
-    earliest = min((e[0] for e in events if e[1] in keep_ids), default=None)
-    kept = [e for e in events if e[1] in keep_ids or (e[2] != C.EXPOSE and earliest is not None and e[0] >= earliest)
-            or e[0] >= watermark_us]
-    return out, kept, next_due
-
+    emitted = read_if_written(events.sparkSession, samples)
+    if emitted is None:
+        return events
+    first = F.timestamp_micros(F.lit(events.agg(F.min(F.unix_micros("event_time"))).first()[0]).cast("bigint"))
+    settled = emitted.where((F.col("batch_id") < batch_id) & (F.col("exposure_time") >= first)).select(
+        "user_id", "item_id", F.col("exposure_time").alias("event_time"), F.lit(C.EXPOSE).alias("behavior_type"))
+    return events.join(settled, ["user_id", "item_id", "event_time", "behavior_type"], "left_anti").select(events.columns)
 
-def label_pairs(horizon_s: int = C.LABEL_HORIZON_S, final_flush_us: int | None = None):
-    horizon_us = horizon_s * 1_000_000
 
-    def run(key, pdfs, state):
-        user_id, item_id = key
-        pending = json.loads(state.get[0]) if state.exists else []
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        for pdf in pdfs:
-            t = pdf["event_time"].astype("datetime64[us]").astype(np.int64)
-            for ti, eid, kind, stay in zip(t, pdf["event_id"], pdf["behavior_type"], pdf["stay_time"]):
-                if int(ti) >= wm_us:
-                    pending.append([int(ti), int(eid), kind, None if pd.isna(stay) else int(stay)])
-        final = final_flush_us is not None and wm_us >= final_flush_us
-        out, kept, due = _settle(pending, wm_us, horizon_us, final)
-        if kept:
-            state.update((json.dumps(kept),))
-            if due is not None:
-                state.setTimeoutTimestamp(max(due // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame({
-                "exposure_event_id": [o[0] for o in out], "user_id": user_id, "item_id": item_id,
-                "label": [o[1] for o in out], "behavior_type": [o[2] for o in out],
-                "stay_time": pd.array([o[3] for o in out], dtype="Int32"),
-                "exposure_time": pd.to_datetime([o[4] for o in out], unit="us"),
-                "sample_time": pd.to_datetime([o[5] for o in out], unit="us"),
-            })
+def label_stream(annotated: DataFrame, samples: str, pending: str, checkpoint: str, delay_s: int = C.WATERMARK_DELAY_S,
+                 horizon_s: int = C.LABEL_HORIZON_S, trigger: dict | None = None) -> None:
+    """Append the samples that each micro-batch of ``annotated`` events settles to the table ``samples``.
 
-    return run
+    ``annotated`` is the stream of ``arrival.read_annotated``. Late events are
+    ignored, but every event moves the watermark. ``pending`` is the folder for the open rows.
+    """
+    spark = annotated.sparkSession
 
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        top = batch.agg(F.max(F.unix_micros(F.greatest("event_time", "max_before")))).first()[0]
+        watermark = F.timestamp_micros(F.lit(None if top is None else top - delay_s * 1_000_000).cast("bigint"))
+        engaged = F.col("behavior_type").isin(*C.ENGAGEMENT_TYPES)
+        on_time = batch.where(~F.col("is_late") & (engaged | (F.col("behavior_type") == C.EXPOSE))).select(EVENT_COLUMNS)
+        events = _without_settled(on_time, samples, batch_id)
+        if batch_id:
+            events = events.unionByName(spark.read.schema(EVENT).parquet(f"{pending}/batch_id={batch_id - 1}"))
+        outcomes = labels.with_outcome(labels.matched_exposures(events, horizon_s), watermark, horizon_s).persist()
+        labels.training_samples(outcomes.where("label IS NOT NULL")).write.mode("overwrite").parquet(f"{samples}/batch_id={batch_id}")
+        still_open = outcomes.where("label IS NULL").select(
+            F.col("exposure_event_id").alias("event_id"), "user_id", "item_id", F.lit(C.EXPOSE).alias("behavior_type"),
+            F.lit(None).cast("int").alias("stay_time"), "item_category", F.col("exposure_time").alias("event_time"))
+        ahead = events.where(engaged & F.coalesce(F.col("event_time") >= watermark, F.lit(True)))
+        still_open.unionByName(ahead).write.mode("overwrite").parquet(f"{pending}/batch_id={batch_id}")
+        outcomes.unpersist()
 
-def label_stream(events: DataFrame, delay_s: int = C.WATERMARK_DELAY_S,
-                 horizon_s: int = C.LABEL_HORIZON_S) -> DataFrame:
-    """Streaming samples from a stream of typed events (append mode)."""
-    relevant = events.where(F.col("behavior_type").isin(C.EXPOSE, *C.ENGAGEMENT_TYPES)).select(
-        "event_id", "user_id", "item_id", "behavior_type", "stay_time", "event_time")
-    return (relevant.withWatermark("event_time", f"{delay_s} seconds")
-            .groupBy("user_id", "item_id")
-            .applyInPandasWithState(label_pairs(horizon_s), OUTPUT, STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    q = annotated.writeStream.foreachBatch(settle).option("checkpointLocation", checkpoint)
+    q.trigger(**(trigger or {"availableNow": True})).start().awaitTermination()

@@ -6,8 +6,8 @@ import datetime as dt
 import os
 
 from ripplerank.operators import labels
+from ripplerank.plans import streams
 from ripplerank.schemas import BEHAVIOR_EVENTS
-from ripplerank.streaming.labels import label_stream
 
 T0 = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
 
@@ -20,25 +20,22 @@ def _rows(spec):
 def test_stream_matches_batch(spark, scratch_dir):
     first = _rows([(1, "u1", "a", "expose", 0, 1), (2, "u1", "a", "expose", 20, 1), (3, "u1", "a", "click", 30, 12),
                    (4, "u1", "a", "like", 40, 50), (5, "u1", "b", "expose", 0, 3), (7, "u2", "a", "click", 5, 8),
-                   (8, "u2", "a", "expose", 10, 2)])
+                   (8, "u2", "a", "expose", 10, 2), (13, "u5", "a", "expose", 35, 2), (14, "u5", "a", "click", 35, 2)])
     second = _rows([(6, "u1", "b", "click", 300, 9), (9, "u2", "b", "expose", 900, 2), (10, "u3", "c", "expose", 950, 1),
                     (11, "u3", "c", "finish", 1100, 40)])
-    # An exposure far ahead moves the watermark past every deadline above (made up for the test).
-    closing = _rows([(12, "u9", "z", "expose", 2000, 0)])
-    src, out, ck = (os.path.join(scratch_dir, d) for d in ("src", "out", "ck"))
+    # A view, which labels nothing, moves the watermark past every deadline above (made up for the test).
+    closing = _rows([(12, "u9", "z", "view", 2000, 0)])
+    src, work = (os.path.join(scratch_dir, d) for d in ("behavior_events.parquet", "work"))
 
-    def run():
-        stream = spark.readStream.schema(BEHAVIOR_EVENTS).option("maxFilesPerTrigger", 1).parquet(src)
-        q = (label_stream(stream).writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", ck).trigger(availableNow=True).start())
-        q.awaitTermination()
+    def run(*parts):
+        for part in parts:
+            spark.createDataFrame(part, BEHAVIOR_EVENTS).coalesce(1).write.mode("append").parquet(src)
+        return streams.stream_label_join(spark, scratch_dir, work)
 
-    spark.createDataFrame(first, BEHAVIOR_EVENTS).coalesce(1).write.mode("append").parquet(src)
-    run()
-    spark.createDataFrame(second, BEHAVIOR_EVENTS).coalesce(1).write.mode("append").parquet(src)
-    spark.createDataFrame(closing, BEHAVIOR_EVENTS).coalesce(1).write.mode("append").parquet(src)
-    run()
-    got = spark.read.parquet(out)
+    # The click of u5 lies exactly at the watermark that the first run ends with.
+    assert {r.exposure_event_id for r in run(first).collect()} == {1, 2, 13}
+    run(second)
+    got = run(closing)
     all_events = spark.createDataFrame(first + second + closing, BEHAVIOR_EVENTS)
     as_of = T0 + dt.timedelta(seconds=1995)
     expected = labels.training_samples(labels.label_exposures(all_events, as_of))
