@@ -118,11 +118,11 @@ def read_sample_stream(spark: SparkSession, root: str, work: str | None = None)
     return spark.read.parquet(f"{w}/samples").select(*SAMPLE_COLUMNS)
 
 
-def _annotated(spark: SparkSession, root: str, w: str) -> None:
+def _annotated(spark: SparkSession, root: str, w: str, then=None) -> None:
     from ripplerank.streaming import arrival as live
 
     events = jobs.read_events_stream(spark, table_path(root, "behavior_events"))
-    live.annotate_stream(events, f"{w}/arrivals", f"{w}/checkpoint/arrivals")
+    live.annotate_stream(events, f"{w}/arrivals", f"{w}/checkpoint/arrivals", then=then)
 
 
 def stream_event_time(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -160,12 +160,10 @@ def stream_sliding_counts(spark: SparkSession, root: str, work: str | None = Non
 
 def stream_label_join(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Exposure labels from the live labeller over the on-time events."""
-    from ripplerank.streaming import arrival as live
-    from ripplerank.streaming.labels import label_stream
+    from ripplerank.streaming.labels import settle_samples
 
     w = C.work_dir(spark, work)
-    _annotated(spark, root, w)
-    label_stream(live.read_annotated(spark, f"{w}/arrivals"), f"{w}/samples", f"{w}/pending", f"{w}/checkpoint/labels")
+    _annotated(spark, root, w, then=lambda batch, batch_id: settle_samples(batch, batch_id, w))
     return spark.read.parquet(f"{w}/samples").drop("batch_id")
 
 

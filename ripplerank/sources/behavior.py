@@ -101,6 +101,12 @@ def decode_behavior_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]
     return events, rejects
 
 
+def usable_messages(messages: DataFrame) -> DataFrame:
+    """The usable messages as events with the columns of the behaviour log; the broker time is the ingest time."""
+    usable = _decoded(messages).where(F.col("reject_reason").isNull())
+    return usable.withColumn("ingest_time", F.col("broker_time")).select(EVENT_COLUMNS)
+
+
 def ingest_behavior_log(messages: DataFrame, events_path: str, quarantine_path: str) -> DataFrame:
     """Decode and write the typed events table and the quarantine; returns the written events.
 

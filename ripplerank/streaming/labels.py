@@ -36,31 +36,28 @@ def _without_settled(events: DataFrame, samples: str, batch_id: int) -> DataFram
     return events.join(settled, ["user_id", "item_id", "event_time", "behavior_type"], "left_anti").select(events.columns)
 
 
-def label_stream(annotated: DataFrame, samples: str, pending: str, checkpoint: str, delay_s: int = C.WATERMARK_DELAY_S,
-                 horizon_s: int = C.LABEL_HORIZON_S, trigger: dict | None = None) -> None:
-    """Append the samples that each micro-batch of ``annotated`` events settles to the table ``samples``.
+def settle_samples(batch: DataFrame, batch_id: int, folder: str, delay_s: int = C.WATERMARK_DELAY_S,
+                   horizon_s: int = C.LABEL_HORIZON_S) -> DataFrame:
+    """Write the samples that a micro-batch settles to the table ``folder/samples`` and return them.
 
-    ``annotated`` is the stream of ``arrival.read_annotated``. Late events are
-    ignored, but every event moves the watermark. ``pending`` is the folder for the open rows.
+    ``batch`` holds events as ``arrival.annotate_stream`` hands them on. Late events are
+    ignored, but every event moves the watermark. Open rows go to ``folder/pending``.
     """
-    spark = annotated.sparkSession
-
-    def settle(batch: DataFrame, batch_id: int) -> None:
-        top = batch.agg(F.max(F.unix_micros(F.greatest("event_time", "max_before")))).first()[0]
-        watermark = F.timestamp_micros(F.lit(None if top is None else top - delay_s * 1_000_000).cast("bigint"))
-        engaged = F.col("behavior_type").isin(*C.ENGAGEMENT_TYPES)
-        on_time = batch.where(~F.col("is_late") & (engaged | (F.col("behavior_type") == C.EXPOSE))).select(EVENT_COLUMNS)
-        events = _without_settled(on_time, samples, batch_id)
-        if batch_id:
-            events = events.unionByName(spark.read.schema(EVENT).parquet(f"{pending}/batch_id={batch_id - 1}"))
-        outcomes = labels.with_outcome(labels.matched_exposures(events, horizon_s), watermark, horizon_s).persist()
-        labels.training_samples(outcomes.where("label IS NOT NULL")).write.mode("overwrite").parquet(f"{samples}/batch_id={batch_id}")
-        still_open = outcomes.where("label IS NULL").select(
-            F.col("exposure_event_id").alias("event_id"), "user_id", "item_id", F.lit(C.EXPOSE).alias("behavior_type"),
-            F.lit(None).cast("int").alias("stay_time"), "item_category", F.col("exposure_time").alias("event_time"))
-        ahead = events.where(engaged & F.coalesce(F.col("event_time") >= watermark, F.lit(True)))
-        still_open.unionByName(ahead).write.mode("overwrite").parquet(f"{pending}/batch_id={batch_id}")
-        outcomes.unpersist()
-
-    q = annotated.writeStream.foreachBatch(settle).option("checkpointLocation", checkpoint)
-    q.trigger(**(trigger or {"availableNow": True})).start().awaitTermination()
+    spark, samples, pending = batch.sparkSession, f"{folder}/samples", f"{folder}/pending"
+    top = batch.agg(F.max(F.unix_micros(F.greatest("event_time", "max_before")))).first()[0]
+    watermark = F.timestamp_micros(F.lit(None if top is None else top - delay_s * 1_000_000).cast("bigint"))
+    engaged = F.col("behavior_type").isin(*C.ENGAGEMENT_TYPES)
+    on_time = batch.where(~F.col("is_late") & (engaged | (F.col("behavior_type") == C.EXPOSE))).select(EVENT_COLUMNS)
+    events = _without_settled(on_time, samples, batch_id)
+    if batch_id:
+        events = events.unionByName(spark.read.schema(EVENT).parquet(f"{pending}/batch_id={batch_id - 1}"))
+    outcomes = labels.with_outcome(labels.matched_exposures(events, horizon_s), watermark, horizon_s).persist()
+    settled = labels.training_samples(outcomes.where("label IS NOT NULL"))
+    settled.write.mode("overwrite").parquet(f"{samples}/batch_id={batch_id}")
+    still_open = outcomes.where("label IS NULL").select(
+        F.col("exposure_event_id").alias("event_id"), "user_id", "item_id", F.lit(C.EXPOSE).alias("behavior_type"),
+        F.lit(None).cast("int").alias("stay_time"), "item_category", F.col("exposure_time").alias("event_time"))
+    ahead = events.where(engaged & F.coalesce(F.col("event_time") >= watermark, F.lit(True)))
+    still_open.unionByName(ahead).write.mode("overwrite").parquet(f"{pending}/batch_id={batch_id}")
+    outcomes.unpersist()
+    return spark.read.schema(settled.schema).parquet(f"{samples}/batch_id={batch_id}")
