@@ -2,7 +2,8 @@
 
 Each user's state holds at most ``length`` clicks (time, event id, item),
 ordered newest first. A click an hour or more after the previous one starts
-a new list. The state times out ``ttl_s`` after the last click in event
+a new list; the older clicks stay in the state, as a click that arrives later
+can still close the gap. The state times out ``ttl_s`` after the last click in event
 time, and the list is dropped. Every micro-batch emits the current list of
 each user it touched, so the sink holds the newest list per user.
 """
@@ -23,15 +24,17 @@ OUTPUT = "user_id string, item_ids array<string>, last_click_time timestamp, exp
 STATE = "clicks string"
 
 
-def update_sequence(clicks: list, new: list, ttl_us: int, length: int) -> list:
-    """Fold new clicks (time, id, item) into a newest-first list, restarting after gaps of ``ttl_us``."""
-    merged = sorted(clicks + new, key=lambda c: (c[0], c[1]))
-    current: list = []
-    for c in merged:
-        if current and c[0] - current[-1][0] >= ttl_us:
-            current = []
-        current.append(c)
-    return list(reversed(current[-length:]))
+def newest_clicks(clicks: list, new: list, length: int) -> list:
+    """The newest ``length`` clicks (time, id, item), newest first."""
+    return sorted(clicks + new, key=lambda c: (c[0], c[1]), reverse=True)[:length]
+
+
+def current_list(clicks: list, ttl_us: int) -> list:
+    """The clicks, newest first, up to the first gap of ``ttl_us``."""
+    for i in range(1, len(clicks)):
+        if clicks[i - 1][0] - clicks[i][0] >= ttl_us:
+            return clicks[:i]
+    return clicks
 
 
 def sequences(ttl_s: int = C.CLICK_SEQUENCE_TTL_S, length: int = C.CLICK_SEQUENCE_LENGTH):
@@ -54,8 +57,9 @@ def sequences(ttl_s: int = C.CLICK_SEQUENCE_TTL_S, length: int = C.CLICK_SEQUENC
             new += [[int(a), int(b), c] for a, b, c in zip(t, pdf["event_id"], pdf["item_id"]) if int(a) >= wm_us]
         if not new and not clicks:
             return
-        seq = update_sequence(clicks, new, ttl_us, length)
-        state.update((json.dumps(seq),))
+        kept = newest_clicks(clicks, new, length)
+        seq = current_list(kept, ttl_us)
+        state.update((json.dumps(kept),))
         state.setTimeoutTimestamp(max((seq[0][0] + ttl_us) // 1000, state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame({"user_id": [user_id], "item_ids": [[c[2] for c in seq]],
                             "last_click_time": pd.to_datetime([seq[0][0]], unit="us"),

@@ -48,11 +48,12 @@ def test_click_sequence_stream_matches_batch(spark, scratch_dir):
     from ripplerank.operators import features
     from ripplerank.streaming import sequences
 
-    first = _rows([(i, "u1", f"i{i}", "click", i, 5) for i in range(1, 8)] + [(20, "u2", "a", "click", 0, 5)])
+    first = _rows([(i, "u1", f"i{i}", "click", i, 5) for i in range(1, 8)] + [(20, "u2", "a", "click", 0, 5), (24, "u5", "a", "click", 3, 5)])
     second = _rows([(i, "u1", f"i{i}", "click", i, 5) for i in range(8, 13)] + [(21, "u2", "b", "click", 3600, 5),
-                                                                                  (22, "u3", "c", "click", 100, 5)])
+                                                                                  (22, "u3", "c", "click", 100, 5), (25, "u5", "b", "click", 3603, 5)])
     # A click far ahead moves the watermark so that u3's list expires (made up for the test).
-    closing = _rows([(23, "u4", "d", "click", 4000, 5)])
+    # The last click of u5 arrives late enough to close a gap between two earlier ones.
+    closing = _rows([(23, "u4", "d", "click", 4000, 5), (26, "u5", "c", "click", 3599, 5)])
     src, table, ck = (os.path.join(scratch_dir, d) for d in ("src", "table", "ck"))
 
     def run():
