@@ -36,6 +36,15 @@ def test_threads_of_replies(spark):
     }
 
 
+def test_deeper_quotations_link_when_nearer_ones_are_empty_or_unknown(spark):
+    # Made up: messages that quote an empty or a missing message, which quoted a known one.
+    rows = [(0, "First."), (1, "Second."), (2, None), (3, ">> Second.\n> \n\nThird."), (4, ">>> First.\n>> lost\n> lost too\nFourth."),
+            (5, ">> Third.\n> First.\nFifth."), (6, "> > Fifth.\n>>>First.\nSixth.")]
+    messages = spark.createDataFrame([(1, t, "user", text) for t, text in rows], "conv_id long, turn long, role string, text string")
+    got = {r.turn: (r.reply_to, r.thread, r.levels) for r in link_quotations(messages).collect()}
+    assert got == {0: (None, 0, 0), 1: (None, 1, 0), 2: (None, 2, 0), 3: (1, 1, 2), 4: (0, 0, 3), 5: (0, 0, 2), 6: (5, 0, 3)}
+
+
 def test_long_chain_and_repeated_rows(spark):
     rows = [(1, t, "user", (f"> text {t - 1}\n" if t else "") + f"text {t}") for t in range(40)]
     messages = spark.createDataFrame(rows + rows[:3], "conv_id long, turn long, role string, text string")
