@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplerank.llm import exact_dedup, mixing, near_dedup, packing, passages, quality, search, token_files, wordpiece
+from ripplerank.llm import (exact_dedup, mixing, near_dedup, packing, passages, quality, ranked_search, search, token_files, url_filter,
+                            wordpiece)
 from ripplerank.llm.shared import shared_folder
 from ripplerank.llm.tokens import tokenizer_file
 from ripplerank.sources.tables import table_path
@@ -14,6 +15,15 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 FILE_END_ID = 2
 
+# Which web pages to take by their addresses: .com pages but for English ones under example.com, and no Spanish or French .net pages.
+URL_RULES = [
+    url_filter.Rule("com", "/", allow=True),
+    url_filter.Rule("example.com", "/en/", allow=False),
+    url_filter.Rule("www.example.com", "/en/", allow=True),
+    url_filter.Rule("net", "/es/", allow=False),
+    url_filter.Rule("net", "/fr/", allow=False),
+]
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
@@ -65,3 +75,13 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     folder = shared_folder(spark)
     token_files.write_token_file(table(spark, root, "documents"), tokenizer_file(BYTE_VOCABULARY), FILE_END_ID, folder)
     return token_files.read_token_index(spark, folder)
+
+
+def best_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return ranked_search.rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to take each web page, judged by its address."""
+    return url_filter.judge_urls(table(spark, root, "pages"), URL_RULES)
