@@ -3,6 +3,7 @@
 import hashlib
 from collections import defaultdict
 
+from ripplerank.llm import prefix_trie
 from ripplerank.llm.prefix_trie import conversation_trie, ends_digests
 from tests.conftest import data_dir
 from tests.llm.texts import rows_of
@@ -54,7 +55,7 @@ def test_matches_plain_trie_on_made_up_turns(spark):
     hello, reply = ("user", "hello  there"), ("assistant", "hi\nyou")
     chats = {3: [hello, reply, ("user", "bye")], 12: [hello, reply], 5: [hello], 7: [hello, reply, ("user", "word " * 50_000)],
              8: [hello, reply], 9: [("user", None), (None, "x")], 10: [("user", ""), ("", "x")], 40: [("us", "erhello  there")],
-             11: [hello] * 12, 13: [hello] * 11}
+             11: [hello] * 300, 13: [hello] * 299}
     rows = [(c, i, role, text, "clash", 1) for c, turns in chats.items() for i, (role, text) in enumerate(turns)]
     rows += [(14, None, *reply, None, None), (14, 0, *hello, None, None), (15, 1, *hello, None, None), (15, 1, *hello, None, None),
              (None, 0, *hello, None, None)]
@@ -65,6 +66,19 @@ def test_matches_plain_trie_on_made_up_turns(spark):
     assert trie_rows(turns, turnless) == plain_trie(expected | {1: []})
 
 
+def test_ranges_of_any_size_give_the_same_trie():
+    # Made up: conversations that branch again and again, cut into ranges of three.
+    rows = [{"path": [{"digest": d, "words": len(d)} for d in p], "tallies": [[i, 1, 0, 0, 0]]}
+            for i, p in enumerate(sorted([list(f"{n:b}") for n in range(1, 200)] + [[]]))]
+    expected, _ = prefix_trie.peel(rows, whole=True)
+    nodes = []
+    while len(rows) > 3:
+        parts = [prefix_trie.peel(rows[i : i + 3], whole=False) for i in range(0, len(rows), 3)]
+        nodes += [n for found, _ in parts for n in found]
+        rows = [{"path": path, "tallies": tallies} for _, left in parts for path, tallies in left]
+    assert sorted(nodes + prefix_trie.peel(rows, whole=True)[0], key=str) == sorted(expected, key=str)
+
+
 def test_many_equal_conversations(spark):
     turns = spark.range(40_000).selectExpr("id div 2 as conv_id", "id % 2 as turn", "'user' as role", "'same ' || id % 2 as text")
     assert trie_rows(turns) == plain_trie({c: [("user", "same 0"), ("user", "same 1")] for c in range(20_000)})
