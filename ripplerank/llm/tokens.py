@@ -7,8 +7,10 @@ import re
 
 import numpy as np
 
+from ripplerank.llm.shared import ENTRY_BYTES, kept_by_worker
+
 ID_BYTES = 4
-MAX_CACHED = 1_000_000
+CACHE_BYTES = 120_000_000
 
 # A space before a non-space always starts a new pre-token; other spaces may belong to a longer run.
 _OTHER_SPACE = re.compile(r" (?=\s|$)")
@@ -22,14 +24,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class RecentlyUsed:
-    """A dictionary that forgets what was not asked for lately: half of its room is for new entries, half for the last ones."""
+    """Ids by word; forgets what was not asked for lately. Half of its ``room``, in bytes, is for new entries, half for the last ones."""
 
     def __init__(self, room: int):
-        self.room, self.new, self.last = room, {}, {}
+        self.room, self.taken, self.new, self.last = room, 0, {}, {}
 
     def turn_over(self) -> None:
-        if len(self.new) > self.room // 2:
-            self.last, self.new = self.new, {}
+        if self.taken > self.room // 2:
+            self.last, self.new, self.taken = self.new, {}, 0
+
+    def put(self, key: str, value: bytes) -> None:
+        self.new[key] = value
+        self.taken += len(key) + len(value) + ENTRY_BYTES
 
     def recall(self, keys: set[str]) -> list[str]:
         """Bring back entries from among the last ones; the keys that are in neither half."""
@@ -38,7 +44,7 @@ class RecentlyUsed:
             if (value := self.last.get(key)) is None:
                 unknown.append(key)
             else:
-                self.new[key] = value
+                self.put(key, value)
         return unknown
 
 
@@ -57,7 +63,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         # Words that follow a space, and the parts of words.
-        self.words, self.pieces = RecentlyUsed(MAX_CACHED), RecentlyUsed(MAX_CACHED)
+        self.words, self.pieces = RecentlyUsed(CACHE_BYTES), RecentlyUsed(CACHE_BYTES)
 
     def _learn(self, words: set[str]) -> None:
         parts = {w: _INNER.split(" " + w) for w in self.words.recall(words)}
@@ -65,9 +71,9 @@ class Encoder:
         known = self.pieces.new
         if new := self.pieces.recall({p for ps in parts.values() for p in ps if p not in known}):
             for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = np.array(encoded.ids, "<u4").tobytes()
+                self.pieces.put(piece, np.array(encoded.ids, "<u4").tobytes())
         for word, ps in parts.items():
-            self.words.new[word] = b"".join([known[p] for p in ps])
+            self.words.put(word, b"".join([known[p] for p in ps]))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; null counts as the empty text."""
@@ -87,11 +93,6 @@ class Encoder:
         return start + b"".join(ids)
 
 
-_encoders: dict[str, Encoder] = {}
-
-
 def encoder(path: str) -> Encoder:
     """The encoder of this Python worker, kept between tasks."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    return kept_by_worker(path, lambda: Encoder(path))
