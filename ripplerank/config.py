@@ -51,6 +51,8 @@ EMBEDDING_DIM = 128
 VECTOR_TOP_K = 500
 HYBRID_TOP_K = 100
 RANK_TOP_K = 50
+CF_NEIGHBOURS = 100
+CF_LIST_LENGTH = 200
 SCORE_WEIGHT_CTR = 0.7
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplerank import config as C
-from ripplerank.operators import encode, features, graph, labels, lookups, metrics, recall
+from ripplerank.functions.lineage import materialize
+from ripplerank.operators import cf, encode, features, graph, labels, lookups, metrics, recall
 from ripplerank.sources import behavior, collection, samples, store
 from ripplerank.sources.tables import read_table
 
@@ -188,6 +189,21 @@ def cf_candidates(spark: SparkSession, root: str, k: int = C.HYBRID_TOP_K) -> Da
     return recall.cf_candidates(read_table(spark, root, "cf_lists"), k)
 
 
+def build_cf_lists(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Each user's best unclicked items from two days of clicks.
+
+    Writes the item neighbours and the lists, in the form that ``cf_candidates`` reads.
+    """
+    out = C.work_dir(spark, work)
+    days = [read_table(spark, root, name).where(F.col("behavior_type") == C.CLICK).select("user_id", "item_id")
+            for name in ("previous_day_events", "behavior_events")]
+    pairs = materialize(days[0].unionByName(days[1]).distinct(), f"{out}/clicked")
+    cf.item_neighbours(pairs).write.mode("overwrite").parquet(f"{out}/item_neighbours")
+    suggested = materialize(cf.suggested_items(pairs, spark.read.parquet(f"{out}/item_neighbours")), f"{out}/suggested")
+    cf.as_lists(suggested).write.mode("overwrite").parquet(f"{out}/cf_lists")
+    return suggested
+
+
 def vector_recall(spark: SparkSession, root: str, k: int = C.VECTOR_TOP_K) -> DataFrame:
     uv = read_table(spark, root, "user_vectors").select("user_id", "embedding")
     return recall.vector_recall(uv, _collection(spark, root), k)

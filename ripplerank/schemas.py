@@ -72,6 +72,8 @@ ITEM_VECTORS = T.StructType([
 
 TABLES = {
     "behavior_events": BEHAVIOR_EVENTS,
+    "previous_day_events": BEHAVIOR_EVENTS,
+    "next_day_events": BEHAVIOR_EVENTS,
     "behavior_messages": BEHAVIOR_MESSAGES,
     "sample_messages": SAMPLE_MESSAGES,
     "user_profiles": USER_PROFILES,

@@ -10,7 +10,7 @@ import pandas as pd
 
 from ripplerank.sources.tables import table_path
 
-TABLES = ["behavior_events", "behavior_messages", "sample_messages", "user_profiles", "user_vectors",
+TABLES = ["behavior_events", "previous_day_events", "next_day_events", "behavior_messages", "sample_messages", "user_profiles", "user_vectors",
           "cf_lists", "store_dump", "item_catalog", "item_vectors"]
 
 
