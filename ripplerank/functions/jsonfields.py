@@ -3,8 +3,7 @@
 Messages are parsed once with ``from_json`` into a struct whose fields are
 ``variant``: the parser keeps each value's JSON type, so "a JSON integer"
 and "a JSON string" can be told apart from ``"7"`` or ``7.0`` without any
-per-row Python. Text that is not a JSON object lands in the corrupt-record
-column.
+per-row Python. Text that is not a JSON object gives null.
 """
 
 from __future__ import annotations
@@ -12,33 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse_object(text: Column, fields: list[str]) -> Column:
-    """Parse ``text`` as a JSON object with the named top-level fields as variants."""
-    schema = ", ".join(f"`{f}` variant" for f in fields) + f", `{CORRUPT}` string"
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    return F.when(is_strict_object(text), parsed)
+    """Parse ``text`` as one JSON object and nothing else, with the named top-level fields as variants; null otherwise.
 
-
-def is_strict_object(text: Column) -> Column:
-    """True for text that is one JSON object and nothing else.
-
-    ``from_json`` also takes single quotes and text after the object. As the only
-    element of an array the text must be complete and well formed. The values
-    ``NaN`` and ``Infinity`` are let through, since producers write them for
+    ``from_json`` alone ignores what follows the object. So the text is parsed as the first
+    of an array's two elements, which only a complete object can be. Other
+    keys are ignored and may repeat. ``NaN`` and ``Infinity`` count as values, since producers write them for
     numbers that are not finite; fields that need a finite number read null.
     """
-    finite = F.regexp_replace(text, r"(:\s*)(NaN|-?Infinity)(?=\s*[,}\]])", "$1null")
-    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), finite, F.lit("]"))), "$", "array<variant>")
-    return F.coalesce((F.size(elements) == 1) & kind(F.get(elements, F.lit(0))).startswith("OBJECT"), F.lit(False))
+    schema = "array<struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">>"
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), schema, {"allowSingleQuotes": "false"})
+    return F.when(F.size(both) == 2, F.get(both, F.lit(0)))
 
 
 def is_object(parsed: Column) -> Column:
     """True when the parse produced an object (not bad JSON, an array, a scalar or null)."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def kind(v: Column) -> Column:

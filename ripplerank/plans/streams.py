@@ -57,15 +57,30 @@ def write_json_stream(spark: SparkSession, root: str, work: str | None = None) -
     return spark.read.parquet(f"{w}/topic").select("event_id", "value")
 
 
+def stream_sequence_history(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every state of each user's click list, written as clicks arrive on the raw topic."""
+    from ripplerank.streaming import sequences
+
+    w = C.work_dir(spark, work)
+    stream = jobs.read_behavior_stream(spark, table_path(root, "behavior_messages"))
+    sequences.write_list_history(stream, f"{w}/history/click_sequence", f"{w}/checkpoint/click_sequence")
+    return spark.read.parquet(f"{w}/history/click_sequence").drop("batch_id")
+
+
 def stream_feature_store_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """The real-time feature job over the raw topic; returns the history rows it has written."""
+    """The real-time feature job over the raw topic: both window counts and the click lists.
+
+    Returns the history rows it has written. Counts have a ``feature_value``, click lists have ``item_ids``.
+    """
     w = C.work_dir(spark, work)
+    lists = stream_sequence_history(spark, root, w).select(
+        F.lit("click_sequence").alias("feature_type"), F.col("user_id").alias("entity_id"), "feature_ts", "item_ids", "expires_at")
     stream = jobs.read_behavior_stream(spark, table_path(root, "behavior_messages"))
     jobs.feature_store_stream(stream, f"{w}/history", f"{w}/checkpoint")
     cols = ["feature_type", "entity_id", "feature_ts", "feature_value", "expires_at"]
     parts = [spark.read.parquet(f"{w}/history/{name}").select(*cols)
              for name in ("user_click_count_1m", "item_expose_count_5m")]
-    return parts[0].unionByName(parts[1])
+    return parts[0].unionByName(parts[1]).unionByName(lists, allowMissingColumns=True)
 
 
 def stream_online_training(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

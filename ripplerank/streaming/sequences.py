@@ -1,4 +1,6 @@
-"""Live click sequences: per-user state of the newest clicks with an idle expiry.
+"""Live click sequences: current lists by event time, and the history of every list by arrival.
+
+Current lists are per-user state of the newest clicks with an idle expiry.
 
 Each user's state holds at most ``length`` clicks (time, event id, item),
 ordered newest first. A click an hour or more after the previous one starts
@@ -14,12 +16,15 @@ import json
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ripplerank import config as C
+from ripplerank.sources.behavior import usable_messages
+from ripplerank.sources.tables import read_if_written
 
+HISTORY = "msg_offset long, user_id string, item_ids array<string>, feature_ts timestamp, expires_at timestamp"
 OUTPUT = "user_id string, item_ids array<string>, last_click_time timestamp, expires_at timestamp, active boolean"
 STATE = "clicks string"
 
@@ -96,3 +101,47 @@ def current_lists(spark, table: str, as_of=None) -> DataFrame:
     if as_of is not None:
         live = live.where(F.col("expires_at") > as_of)
     return live.select("user_id", "item_ids", "last_click_time", "expires_at")
+
+
+def lists_after_clicks(clicks: DataFrame, earlier: DataFrame | None = None, ttl_s: int = C.CLICK_SEQUENCE_TTL_S,
+                       length: int = C.CLICK_SEQUENCE_LENGTH) -> DataFrame:
+    """The list of the user's newest clicks right after each click, as rows of ``HISTORY``.
+
+    ``clicks`` has ``msg_offset``, ``user_id``, ``item_id`` and ``feature_ts``, the time of arrival. A click ``ttl_s`` or
+    more after the user's previous one starts a new list. ``earlier`` holds lists
+    of clicks that arrived before these; each user's newest one is continued.
+    """
+    rows = clicks.select("msg_offset", "user_id", "feature_ts", F.array("item_id").alias("items"))
+    if earlier is not None:
+        newest = earlier.join(clicks.select("user_id").distinct(), "user_id", "left_semi").groupBy("user_id").agg(
+            F.max(F.struct("feature_ts", "msg_offset", "item_ids")).alias("last"))
+        # An earlier list is one row that comes first, whatever its offset.
+        rows = rows.unionByName(newest.select(F.lit(None).cast("long").alias("msg_offset"), "user_id", "last.feature_ts", F.col("last.item_ids").alias("items")))
+    in_order = Window.partitionBy("user_id").orderBy(F.col("msg_offset").isNotNull(), "feature_ts", "msg_offset")
+    gap = F.unix_micros("feature_ts") - F.unix_micros(F.lag("feature_ts").over(in_order))
+    runs = rows.withColumn("run", F.count_if(gap >= ttl_s * 1_000_000).over(in_order))
+    recent = Window.partitionBy("user_id", "run").orderBy(F.col("msg_offset").isNotNull(), "feature_ts", "msg_offset").rowsBetween(1 - length, 0)
+    newest_first = F.slice(F.flatten(F.reverse(F.collect_list("items").over(recent))), 1, length)
+    return runs.withColumn("item_ids", newest_first).where("msg_offset is not null").select(
+        "msg_offset", "user_id", "item_ids", "feature_ts", (F.col("feature_ts") + F.expr(f"INTERVAL {ttl_s} SECONDS")).alias("expires_at"))
+
+
+def write_list_history(messages: DataFrame, history: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Append the list after every click of the raw behaviour topic to the table ``history``.
+
+    The history is the stream's state: a micro-batch reads the lists that its
+    first click can still continue, and overwrites its own rows if it runs again.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        clicks = usable_messages(batch).where(F.col("behavior_type") == C.CLICK).select(
+            F.col("event_id").alias("msg_offset"), "user_id", "item_id", F.col("ingest_time").alias("feature_ts")).persist()
+        earlier = read_if_written(spark, history, f"{HISTORY}, batch_id long")
+        if earlier is not None:
+            first = F.timestamp_micros(F.lit(clicks.agg(F.min(F.unix_micros("feature_ts"))).first()[0]).cast("bigint"))
+            earlier = earlier.where((F.col("batch_id") < batch_id) & (F.col("expires_at") > first))
+        lists_after_clicks(clicks, earlier).write.mode("overwrite").parquet(f"{history}/batch_id={batch_id}")
+        clicks.unpersist()
+
+    q = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    q.trigger(**(trigger or {"availableNow": True})).start().awaitTermination()
