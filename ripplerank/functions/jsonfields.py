@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def parse_object(text: Column, fields: list[str]) -> Column:
+def parse_object(text: Column, fields: list[str], finite: bool = False) -> Column:
     """Parse ``text`` as one JSON object and nothing else, with the named top-level fields as variants; null otherwise.
 
     ``from_json`` alone ignores what follows the object. So the text is parsed as the first
     of an array's two elements, which only a complete object can be. Other
     keys are ignored and may repeat. ``NaN`` and ``Infinity`` count as values, since producers write them for
-    numbers that are not finite; fields that need a finite number read null.
+    numbers that are not finite; fields that need a finite number read null. With ``finite`` such text is no object.
     """
     schema = "array<struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">>"
-    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), schema, {"allowSingleQuotes": "false"})
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), schema, {
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": str(not finite).lower()})
     return F.when(F.size(both) == 2, F.get(both, F.lit(0)))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ripplerank import config as C
 from ripplerank.functions.lineage import materialize
-from ripplerank.operators import cf, encode, features, graph, labels, lookups, metrics, recall
+from ripplerank.operators import cf, encode, features, graph, labels, lookups, metrics, recall, skew
 from ripplerank.sources import behavior, collection, samples, store
 from ripplerank.sources.tables import read_table
 
@@ -168,6 +168,13 @@ def multitask_labels(spark: SparkSession, root: str) -> DataFrame:
     return metrics.multitask_labels(_valid_samples(spark, root))
 
 
+def training_serving_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Where the counters logged in the previous day's samples differ from those that its behaviour log gives."""
+    columns = ("event_id", "user_id", "item_id", "behavior_type", "event_time")
+    log = read_table(spark, root, "previous_day_events").where(F.col("behavior_type").isin(C.CLICK, C.EXPOSE)).select(*columns)
+    return skew.counter_skew(samples.distinct_samples(read_table(spark, root, "sample_messages")), behavior.distinct_events(log))
+
+
 # Vector collection and recall ---------------------------------------------------
 
 def _collection(spark: SparkSession, root: str) -> DataFrame:

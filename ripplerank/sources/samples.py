@@ -33,8 +33,8 @@ SAMPLE_COLUMNS = [
 ]
 
 
-def _decoded(messages: DataFrame) -> DataFrame:
-    j = J.parse_object(F.col("value"), _FIELDS)
+def _decoded(messages: DataFrame, finite: bool = False) -> DataFrame:
+    j = J.parse_object(F.col("value"), _FIELDS, finite)
     parsed = messages.select("msg_offset", "broker_time", "value", j.alias("j"))
     feats = F.col("j.features")
     label = J.as_int(F.col("j.label"))
@@ -72,6 +72,13 @@ def decode_sample_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return samples, rejects
 
 
+def distinct_samples(messages: DataFrame) -> DataFrame:
+    """Typed samples of strict JSON messages with a sample time; of those sent again, the first."""
+    d = _decoded(messages, finite=True).where("reject_reason is null and sample_time is not null").select(*SAMPLE_COLUMNS)
+    key = ["user_id", "item_id", "label", "sample_time"]
+    return d.groupBy(*key).agg(F.min_by(F.struct(*[c for c in SAMPLE_COLUMNS if c not in key]), "msg_offset").alias("s")).select(*key, "s.*")
+
+
 def valid_samples(messages: DataFrame) -> DataFrame:
     """Typed samples with the serving defaults filled in, in the trainer's column set."""
     samples, _ = decode_sample_messages(messages)
