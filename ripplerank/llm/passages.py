@@ -114,8 +114,9 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     the others, those that share an anchor with a different piece are open: their
     words go to a shard, which searches them in its index. An anchor with more
     than ``HOT_PIECES`` different pieces is no shard's load: its windows are grouped
-    one by one, by hash.
+    one by one, by hash. Rows without ``doc_id`` have no place in the order and take no part.
     """
+    docs = docs.where("doc_id is not null")
     pieces = settle(docs.select("doc_id", "text").mapInArrow(lambda batches: _pieces(batches, window), PIECE))
     contents = settle(pieces.groupBy("anchor", "content").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("last")))
     copies = pieces.join(contents.where("origin < last"), ["anchor", "content"]).where("doc_id > origin").select(*_names(REPEATED))
@@ -155,7 +156,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     windows are judged on the given texts, not on what is left of them. Returns
     one row per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the other
     words joined by single spaces. Null texts have no words. Passages repeated
-    within one document stay. Rows that repeat a ``doc_id`` must have equal texts.
+    within one document stay. Rows without ``doc_id`` keep all their words, and no other text loses words to them.
+    Rows that repeat a ``doc_id`` must have equal texts.
     """
     runs = repeated_passages(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
     return docs.select("doc_id", "text").join(runs, "doc_id", "left").mapInArrow(

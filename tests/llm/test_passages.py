@@ -67,5 +67,11 @@ def test_passages_at_many_places(spark, monkeypatch, hot):
     compare(spark.createDataFrame(texts, "doc_id long, text string"))
 
 
+def test_rows_without_identifier_keep_their_words(spark):
+    docs = spark.createDataFrame([(None, numbered(80)), (None, numbered(80)), (2, numbered(70)), (5, numbered(60) + " end"), (None, None)], "doc_id long, text string")
+    got = sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in rows_of(passages.drop_repeated_passages(docs)))
+    assert got == [(0, 0, 0), (0, 80, 0), (0, 80, 0), (2, 70, 0), (5, 61, 60)]
+
+
 def test_empty_table(spark):
     assert passages.drop_repeated_passages(no_documents(spark)).count() == 0
