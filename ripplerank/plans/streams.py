@@ -182,6 +182,27 @@ def stream_label_join(spark: SparkSession, root: str, work: str | None = None) -
     return spark.read.parquet(f"{w}/samples").drop("batch_id")
 
 
+def stream_label_join_restart(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Exposure labels with the micro-batch that emits each, from a labeller that stops after every hour of arrivals.
+
+    Each hour of the log is handed to the topic and labelled by a stream that starts from
+    its checkpoint and stops again. An empty hand-over at the end emits what the last hour made final.
+    """
+    from ripplerank.streaming.labels import settle_before_batch
+
+    w = C.work_dir(spark, work)
+    log = read_table(spark, root, "behavior_events")
+    hour = F.floor(F.unix_seconds("ingest_time") / 3600)
+    arrived = [r.hour for r in log.select(hour.alias("hour")).distinct().orderBy("hour").collect()]
+    for h in [*arrived, None]:
+        start, end = (F.timestamp_seconds(F.lit(None if h is None else (h + i) * 3600).cast("bigint")) for i in (0, 1))
+        part = log.where((F.col("ingest_time") >= start) & (F.col("ingest_time") < end))
+        part.write.mode("append").parquet(f"{w}/topic")
+        topic = spark.readStream.schema(log.schema).parquet(f"{w}/topic")
+        jobs.run_batches(topic, lambda batch, batch_id: settle_before_batch(batch, batch_id, w), f"{w}/checkpoint")
+    return spark.read.parquet(f"{w}/samples").withColumnRenamed("batch_id", "emit_batch")
+
+
 def stream_click_sequence(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Current click lists kept by per-user streaming state over the on-time clicks."""
     from ripplerank.streaming import arrival as live

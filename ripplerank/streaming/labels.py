@@ -11,7 +11,7 @@ emitted once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplerank import config as C
@@ -43,21 +43,47 @@ def settle_samples(batch: DataFrame, batch_id: int, folder: str, delay_s: int =
     ``batch`` holds events as ``arrival.annotate_stream`` hands them on. Late events are
     ignored, but every event moves the watermark. Open rows go to ``folder/pending``.
     """
-    spark, samples, pending = batch.sparkSession, f"{folder}/samples", f"{folder}/pending"
     top = batch.agg(F.max(F.unix_micros(F.greatest("event_time", "max_before")))).first()[0]
     watermark = F.timestamp_micros(F.lit(None if top is None else top - delay_s * 1_000_000).cast("bigint"))
+    on_time = batch.where(~F.col("is_late") & F.col("behavior_type").isin(C.EXPOSE, *C.ENGAGEMENT_TYPES)).select(EVENT_COLUMNS)
+    return _settle(_without_settled(on_time, f"{folder}/samples", batch_id), batch_id, folder, watermark, horizon_s)
+
+
+def settle_before_batch(batch: DataFrame, batch_id: int, folder: str, delay_s: int = C.WATERMARK_DELAY_S,
+                        horizon_s: int = C.LABEL_HORIZON_S) -> DataFrame:
+    """Like ``settle_samples``, with one watermark for the whole micro-batch: that of the events in earlier ones.
+
+    ``batch`` holds events of the behaviour log; copies may be among them. Events behind the watermark are ignored,
+    and samples come out in the first micro-batch whose watermark has passed their time. So nothing that
+    arrives later can change them, and how events are cut into micro-batches is the only thing that the
+    result depends on. The largest event time so far is kept in ``folder/clock``.
+    """
+    clock = F.unix_micros("event_time").alias("top")
+    earlier = read_if_written(batch.sparkSession, f"{folder}/clock/batch_id={batch_id - 1}", "top long")
+    top = earlier and earlier.first().top
+    tops = batch.select(clock) if earlier is None else batch.select(clock).union(earlier)
+    tops.agg(F.max("top").alias("top")).write.mode("overwrite").parquet(f"{folder}/clock/batch_id={batch_id}")
+    micros = None if top is None else top - delay_s * 1_000_000
+    watermark = F.timestamp_micros(F.lit(micros).cast("bigint"))
+    on_time = F.coalesce(F.col("event_time") >= watermark, F.lit(micros is None))
+    events = batch.where(on_time & F.col("behavior_type").isin(C.EXPOSE, *C.ENGAGEMENT_TYPES)).select(EVENT_COLUMNS)
+    just_before = F.timestamp_micros(F.lit(None if micros is None else micros - 1).cast("bigint"))
+    return _settle(events, batch_id, folder, just_before, horizon_s)
+
+
+def _settle(events: DataFrame, batch_id: int, folder: str, until: Column, horizon_s: int) -> DataFrame:
+    """Write the samples with an outcome up to ``until``, from new events and open rows, and what stays open."""
+    spark, samples, pending = events.sparkSession, f"{folder}/samples", f"{folder}/pending"
     engaged = F.col("behavior_type").isin(*C.ENGAGEMENT_TYPES)
-    on_time = batch.where(~F.col("is_late") & (engaged | (F.col("behavior_type") == C.EXPOSE))).select(EVENT_COLUMNS)
-    events = _without_settled(on_time, samples, batch_id)
     if batch_id:
         events = events.unionByName(spark.read.schema(EVENT).parquet(f"{pending}/batch_id={batch_id - 1}"))
-    outcomes = labels.with_outcome(labels.matched_exposures(events, horizon_s), watermark, horizon_s).persist()
+    outcomes = labels.with_outcome(labels.matched_exposures(events, horizon_s), until, horizon_s).persist()
     settled = labels.training_samples(outcomes.where("label IS NOT NULL"))
     settled.write.mode("overwrite").parquet(f"{samples}/batch_id={batch_id}")
     still_open = outcomes.where("label IS NULL").select(
         F.col("exposure_event_id").alias("event_id"), "user_id", "item_id", F.lit(C.EXPOSE).alias("behavior_type"),
         F.lit(None).cast("int").alias("stay_time"), "item_category", F.col("exposure_time").alias("event_time"))
-    ahead = events.where(engaged & F.coalesce(F.col("event_time") >= watermark, F.lit(True)))
+    ahead = events.where(engaged & F.coalesce(F.col("event_time") >= until, F.lit(True)))
     still_open.unionByName(ahead).write.mode("overwrite").parquet(f"{pending}/batch_id={batch_id}")
     outcomes.unpersist()
     return spark.read.schema(settled.schema).parquet(f"{samples}/batch_id={batch_id}")
