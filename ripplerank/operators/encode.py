@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ripplerank import config as C
 from ripplerank.functions.hashing import bucket
-from ripplerank.functions.numbering import number_rows, text_prefix_bucket
+from ripplerank.functions.numbering import number_sorted
 
 
 def _vocabularies(events: DataFrame) -> DataFrame:
@@ -20,23 +20,15 @@ def _vocabularies(events: DataFrame) -> DataFrame:
     return events.select(F.inline(kinds)).where(F.col("value").isNotNull()).distinct()
 
 
-def encode_categories(events: DataFrame, prefix_length: int = 8) -> DataFrame:
+def encode_categories(events: DataFrame) -> DataFrame:
     """Codes 0, 1, 2, ... per vocabulary in UTF-8 byte order of the value.
 
-    Numbering is done per (kind, text prefix) bucket plus the running count
-    of earlier buckets, so no single task orders a whole vocabulary.
+    All three are numbered in one sorted order, over ranges of equal size, so no single
+    task orders a whole vocabulary; each kind's start is then taken off.
     """
-    vocab = _vocabularies(events)
-    bucket_key = F.struct(F.col("kind"), text_prefix_bucket(F.col("value"), prefix_length))
-    numbered = number_rows_per_kind(vocab, bucket_key)
-    return numbered.select("kind", "value", F.col("position").cast("int").alias("code"))
-
-
-def number_rows_per_kind(vocab: DataFrame, bucket_key) -> DataFrame:
-    # Offsets restart per kind: number within (kind, prefix) and subtract each kind's start.
-    numbered = number_rows(vocab, [F.col("kind"), F.col("value")], bucket_key)
-    starts = numbered.groupBy("kind").agg(F.min("position").alias("_start"))
-    return numbered.join(starts, "kind").withColumn("position", F.col("position") - F.col("_start")).drop("_start")
+    numbered = number_sorted(_vocabularies(events), ["kind", "value"])
+    starts = numbered.groupBy("kind").agg(F.min("position").alias("start"))
+    return numbered.join(starts, "kind").select("kind", "value", (F.col("position") - F.col("start")).cast("int").alias("code"))
 
 
 def hash_features(events: DataFrame) -> DataFrame:
