@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ripplerank import config as C
 from ripplerank.functions.lineage import materialize
-from ripplerank.operators import cf, encode, features, graph, labels, lookups, metrics, recall, skew
+from ripplerank.operators import cf, encode, features, graph, labels, lookups, metrics, recall, serving, skew
 from ripplerank.sources import behavior, collection, samples, store
 from ripplerank.sources.tables import read_table
 
@@ -149,6 +149,25 @@ def ingest_cf_dump(spark: SparkSession, root: str) -> DataFrame:
     return store.cf_lists_from_dump(read_table(spark, root, "store_dump"))
 
 
+def serving_default_report(spark: SparkSession, root: str) -> DataFrame:
+    return serving.default_report(_events(spark, root, "user_id", "item_id"), read_table(spark, root, "store_dump"))
+
+
+def publish_serving_features(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF, work: str | None = None) -> DataFrame:
+    """Write the JSON record of every known or active user and item as of ``as_of``, in the form of the store's export."""
+    out = C.work_dir(spark, work)
+    profiles, catalog = read_table(spark, root, "user_profiles"), read_table(spark, root, "item_catalog")
+    log = read_table(spark, root, "behavior_events")
+    known = lambda table, key: table.select(key).union(log.select(key)).distinct()
+    oldest = C.ITEM_EXPOSE_WINDOW_S + C.ITEM_EXPOSE_TTL_S + 1
+    recent = _events(spark, root, "user_id", "item_id", "behavior_type", "event_time", types=(C.CLICK, C.EXPOSE), **_last(as_of, oldest))
+    now = F.to_timestamp(F.lit(as_of))
+    users = serving.user_records(known(profiles, "user_id"), profiles, recent, now)
+    items = serving.item_records(known(catalog, "item_id"), catalog, recent, now)
+    return serving.write_records(users, "user_id", store.USER_PREFIX, serving.USER_RECORD, f"{out}/user_features").unionByName(
+        serving.write_records(items, "item_id", store.ITEM_PREFIX, serving.ITEM_RECORD, f"{out}/item_features"))
+
+
 # Sample topic -------------------------------------------------------------------
 
 def _valid_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -340,6 +359,15 @@ def build_interaction_graph(spark: SparkSession, root: str) -> DataFrame:
     return graph.build_interaction_graph(_click_edges(spark, root))
 
 
+def graph_node_tables(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Write the click graph's user nodes and item nodes with their stored features, a table each."""
+    out = C.work_dir(spark, work)
+    tables = graph.node_tables(_click_edges(spark, root), read_table(spark, root, "user_profiles"), read_table(spark, root, "item_catalog"))
+    for kind, nodes in zip(("user", "item"), tables):
+        nodes.select(F.col(f"{kind}_id").alias("node_id"), "features").write.mode("overwrite").parquet(f"{out}/nodes/node_type={kind}")
+    return spark.read.parquet(f"{out}/nodes").select("node_type", "node_id", "features")
+
+
 def neighbor_mean(spark: SparkSession, root: str) -> DataFrame:
     edges = _click_edges(spark, root)
     users, items = graph.node_tables(edges, read_table(spark, root, "user_profiles"), read_table(spark, root, "item_catalog"))
