@@ -29,3 +29,15 @@ def test_one_row_for_the_events_of_a_slot(spark):
     events = spark.range(5000).select(F.lit("a").alias("key"), F.timestamp_millis(F.col("id")).alias("event_time"))
     assert [r.sums for r in features.counts_by_slot(events, "key", 60, 10).collect()] == [[5000] * 6]
     assert "Expand" not in features.sliding_counts(events, "key", 60, 10, "n")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_live_count_is_the_newest_window_that_ended(spark):
+    events = _events(spark, 60).where("key is not null")
+    asked = spark.range(-100, 130).select("id", F.lit("a").alias("key"), F.timestamp_seconds(F.col("id") * 10 + F.col("id") % 3).alias("at"))
+    got = features.with_live_count(asked, "at", events, "key", 60, 10, 120, "n")
+    windows = [(r.end, r["count"]) for r in _by_window(events, 60, 10).where("key = 'a'").collect()]
+    rows = got.collect()
+    assert len(rows) == 230 and any(r.n is None for r in rows)
+    for row in rows:
+        live = [w for w in windows if w[0] <= row["at"] and (row["at"] - w[0]).total_seconds() < 120]
+        assert row.n == (max(live)[1] if live else None)
