@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ripplerank.operators import features
+from ripplerank.plans import batch
+from tests.conftest import data_dir
 
 
 def _events(spark, n=400):
@@ -41,3 +43,8 @@ def test_live_count_is_the_newest_window_that_ended(spark):
     for row in rows:
         live = [w for w in windows if w[0] <= row["at"] and (row["at"] - w[0]).total_seconds() < 120]
         assert row.n == (max(live)[1] if live else None)
+
+
+def test_union_reads_only_the_events_that_a_part_needs(spark):
+    plan = batch.union_features(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "= click)" in plan and "= expose)" in plan and " IN (" not in plan
