@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ripplerank import config as C
 from ripplerank.plans.batch import counters
@@ -192,11 +193,13 @@ def stream_label_join_restart(spark: SparkSession, root: str, work: str | None =
 
     w = C.work_dir(spark, work)
     log = read_table(spark, root, "behavior_events")
+    # Cut into hours once; a hand-over then reads its own hour only.
     hour = F.floor(F.unix_seconds("ingest_time") / 3600)
-    arrived = [r.hour for r in log.select(hour.alias("hour")).distinct().orderBy("hour").collect()]
+    log.withColumn("hour", hour).write.mode("overwrite").partitionBy("hour").parquet(f"{w}/hours")
+    hours = spark.read.schema(T.StructType([*log.schema, T.StructField("hour", T.LongType())])).parquet(f"{w}/hours")
+    arrived = [r.hour for r in hours.select("hour").distinct().orderBy("hour").collect()]
     for h in [*arrived, None]:
-        start, end = (F.timestamp_seconds(F.lit(None if h is None else (h + i) * 3600).cast("bigint")) for i in (0, 1))
-        part = log.where((F.col("ingest_time") >= start) & (F.col("ingest_time") < end))
+        part = hours.where(F.col("hour") == F.lit(h).cast("bigint")).drop("hour")
         part.write.mode("append").parquet(f"{w}/topic")
         topic = spark.readStream.schema(log.schema).parquet(f"{w}/topic")
         jobs.run_batches(topic, lambda batch, batch_id: settle_before_batch(batch, batch_id, w), f"{w}/checkpoint")
