@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import re
+from struct import pack
 
 import numpy as np
 
 from ripplerank.llm.shared import ENTRY_BYTES, kept_by_worker
 
 ID_BYTES = 4
-CACHE_BYTES = 120_000_000
+WORD_BYTES = 200_000_000
+TAIL_BYTES = 40_000_000
 
 # A space before a non-space always starts a new pre-token; other spaces may belong to a longer run.
 _OTHER_SPACE = re.compile(r" (?=\s|$)")
@@ -33,19 +35,15 @@ class RecentlyUsed:
         if self.taken > self.room // 2:
             self.last, self.new, self.taken = self.new, {}, 0
 
-    def put(self, key: str, value: bytes) -> None:
-        self.new[key] = value
-        self.taken += len(key) + len(value) + ENTRY_BYTES
+    def put(self, entries: dict[str, bytes]) -> None:
+        self.new.update(entries)
+        self.taken += sum(map(len, entries)) + sum(map(len, entries.values())) + ENTRY_BYTES * len(entries)
 
     def recall(self, keys: set[str]) -> list[str]:
         """Bring back entries from among the last ones; the keys that are in neither half."""
-        unknown = []
-        for key in keys:
-            if (value := self.last.get(key)) is None:
-                unknown.append(key)
-            else:
-                self.put(key, value)
-        return unknown
+        last = self.last
+        self.put({key: last[key] for key in keys if key in last})
+        return [key for key in keys if key not in last]
 
 
 class Encoder:
@@ -62,18 +60,24 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        # Words that follow a space, and the parts of words.
-        self.words, self.pieces = RecentlyUsed(CACHE_BYTES), RecentlyUsed(CACHE_BYTES)
+        # Words that follow a space, and what follows the first part of such a word.
+        self.words, self.tails = RecentlyUsed(WORD_BYTES), RecentlyUsed(TAIL_BYTES)
+
+    def _encode_new(self, kept: RecentlyUsed, keys: set[str], before: str) -> None:
+        """Put the ids of those ``keys`` that are not known yet into ``kept``; ``before`` is the text that comes before each."""
+        if new := kept.recall({key for key in keys if key not in kept.new}):
+            encoded = self.tokenizer.encode_batch_fast([before + key for key in new], add_special_tokens=False)
+            kept.put({key: pack(f"<{len(ids)}I", *ids) for key, ids in zip(new, [e.ids for e in encoded])})
 
     def _learn(self, words: set[str]) -> None:
-        parts = {w: _INNER.split(" " + w) for w in self.words.recall(words)}
-        self.pieces.turn_over()
-        known = self.pieces.new
-        if new := self.pieces.recall({p for ps in parts.values() for p in ps if p not in known}):
-            for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.pieces.put(piece, np.array(encoded.ids, "<u4").tobytes())
-        for word, ps in parts.items():
-            self.words.put(word, b"".join([known[p] for p in ps]))
+        unknown = self.words.recall(words)
+        # Words of letters alone have no inner borders.
+        parts = {w: ps for w in unknown if not w.isalpha() and len(ps := _INNER.split(w)) > 1}
+        self.tails.turn_over()
+        self._encode_new(self.tails, {p for ps in parts.values() for p in ps[1:]}, "")
+        self._encode_new(self.words, {parts[w][0] if w in parts else w for w in unknown}, " ")
+        known, tails = self.words.new, self.tails.new
+        self.words.put({w: known[ps[0]] + b"".join([tails[p] for p in ps[1:]]) for w, ps in parts.items()})
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; null counts as the empty text."""
@@ -87,8 +91,10 @@ class Encoder:
         known = self.words.new
         ids = list(map(known.get, words))
         if None in ids:
-            self._learn({w for w, found in zip(words, ids) if found is None})
-            ids = [known[w] if found is None else found for w, found in zip(words, ids)]
+            missing = [i for i, found in enumerate(ids) if found is None]
+            self._learn({words[i] for i in missing})
+            for i in missing:
+                ids[i] = known[words[i]]
         start = np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, "<u4").tobytes() if first else b""
         return start + b"".join(ids)
 

@@ -115,3 +115,9 @@ def test_packing_holds_every_id_once_with_little_padding(spark):
         if n == 1:
             assert sum(p["length"] for p in pieces) >= 0.97 * 2048 * len(by_sequence)
     assert packing.pack_documents(no_documents(spark), WORDS).count() == 0
+
+
+def test_a_word_of_letters_is_kept_once():
+    encoder = Encoder(BYTES)
+    encoder.encode("an alpha beta, alpha")
+    assert (set(encoder.words.new), set(encoder.tails.new)) == ({"alpha", "beta", "beta,"}, {","})
