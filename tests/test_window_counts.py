@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ripplerank.operators import features
 from ripplerank.plans import batch
+from ripplerank.streaming import arrival
 from tests.conftest import data_dir
 
 
@@ -48,3 +49,17 @@ def test_live_count_is_the_newest_window_that_ended(spark):
 def test_union_reads_only_the_events_that_a_part_needs(spark):
     plan = batch.union_features(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "= click)" in plan and "= expose)" in plan and " IN (" not in plan
+
+
+def test_live_counts_keep_state_for_counted_events_only(spark, scratch_dir):
+    """One click at the start; the views after it, made up for the test, only move the watermark past its windows."""
+    at = F.timestamp_seconds(F.col("id") * 10)
+    kind = F.when(F.col("id") == 0, "click").otherwise("view")
+    spark.range(40).select(F.concat(F.lit("u"), "id").alias("user_id"), kind.alias("behavior_type"), at.alias("event_time")).write.parquet(
+        f"{scratch_dir}/events")
+    counts = arrival.open_window_counts(arrival.read_annotated(spark, scratch_dir), "user_id", "click", 60, 10)
+    query = (counts.writeStream.format("parquet").option("path", f"{scratch_dir}/windows")
+             .option("checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert max(p.stateOperators[0].numRowsUpdated for p in query.recentProgress) == 6
+    assert [(r.entity_id, r.feature_value) for r in spark.read.parquet(f"{scratch_dir}/windows").collect()] == [("u0", 1)] * 6
