@@ -70,3 +70,11 @@ def test_click_sequence_stream_matches_batch(spark, scratch_dir):
     all_events = spark.createDataFrame(first + second + closing, BEHAVIOR_EVENTS)
     expected = features.user_click_sequence(all_events, as_of)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_hours_are_handed_over_from_their_own_folders(spark, scratch_dir):
+    log = _rows([(1, "u1", "a", "expose", 0, 1), (2, "u1", "a", "click", 30, 12), (3, "u2", "a", "expose", 7200, 1)])
+    spark.createDataFrame(log, BEHAVIOR_EVENTS).write.parquet(os.path.join(scratch_dir, "behavior_events.parquet"))
+    got = streams.stream_label_join_restart(spark, scratch_dir, os.path.join(scratch_dir, "work")).collect()
+    assert [(r.exposure_event_id, r.label, r.emit_batch) for r in got] == [(1, 1, 2)]
+    assert len([f for f in os.listdir(os.path.join(scratch_dir, "work", "hours")) if f.startswith("hour=")]) == 2
